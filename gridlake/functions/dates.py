@@ -111,3 +111,17 @@ def instant(value) -> dt.datetime:
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def _ntz_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp's wall clock."""
+    return F.timestamp_diff("MICROSECOND", _ntz_epoch(), ts)
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """The zoneless timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, _ntz_epoch())

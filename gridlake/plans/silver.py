@@ -99,57 +99,59 @@ def _numbers_ok() -> Column:
     return P.all_numbers([F.col(m.upper()) for m in MEASURES])
 
 
-def type_demand(bronze: DataFrame) -> DataFrame:
-    """Typed demand columns beside the raw ones, plus the first reason a row cannot enter silver.
+def with_reject_reason(bronze: DataFrame) -> DataFrame:
+    """Raw demand rows plus ``reason``: the first reason a row cannot enter silver, or null.
 
-    ``reason`` is null for rows that enter deduplication. Measures are typed as
-    double (the first seven) or bigint (the rest); a null measure is not a reason.
+    Reasons in order: null_date, bad_date, null_period, bad_period,
+    period_out_of_range, bad_number (a measure present but not a number). A
+    null measure is not a reason; a date outside the calendar is not either.
     """
     date = P.iso_date(F.col("SETTLEMENT_DATE"))
     period = P.integer(F.col("SETTLEMENT_PERIOD"))
-    reason = _key_reason(date, period)
-    typed = {
-        "settlement_date": date,
-        "settlement_period": period,
-        **{m: P.number_as_double(F.col(m.upper())) for m in DOUBLE_MEASURES},
-        **{m: P.number_as_bigint(F.col(m.upper())) for m in BIGINT_MEASURES},
-        "reason": F.coalesce(reason, F.when(~_numbers_ok(), F.lit("bad_number"))),
-    }
-    return bronze.withColumns(typed)
+    reason = F.coalesce(_key_reason(date, period), F.when(~_numbers_ok(), F.lit("bad_number")))
+    return bronze.withColumn("reason", reason)
 
 
 def conform_demand(bronze: DataFrame) -> DataFrame:
     """Typed, valid demand rows with lower-case names, ready for deduplication.
 
     Rows with a missing or unreadable date or period, or a period outside
-    1-48, are left out (see ``quarantine_demand``). A measure that is present
-    but not a number fails the job. The filter tests only the key; the number
-    check rides on the ``nd`` projection, which every silver row carries.
+    1-48, are left out (see ``quarantine_demand``). Measures are typed as double
+    (the first seven) or bigint (the rest). A measure that is present but not a
+    number fails the job. The filter tests only the key; the number check rides
+    on the ``nd`` projection, which every silver row carries.
     """
     date = P.iso_date(F.col("SETTLEMENT_DATE"))
     period = P.integer(F.col("SETTLEMENT_PERIOD"))
-    keyed = bronze.withColumns({"settlement_date": date, "settlement_period": period}).where(
-        F.col("settlement_date").isNotNull()
-        & F.col("settlement_period").between(PERIOD_LO, PERIOD_HI)
-    )
     nd = P.fail_if(
         ~_numbers_ok(),
         "demand measure text is not a number; see the quarantine table",
         P.number_as_double(F.col("ND")),
     )
-    return keyed.select(
-        "zone_id", "settlement_date", "settlement_period",
-        nd.alias("nd"),
-        *[P.number_as_double(F.col(m.upper())).alias(m) for m in DOUBLE_MEASURES[1:]],
-        *[P.number_as_bigint(F.col(m.upper())).alias(m) for m in BIGINT_MEASURES],
+    typed = bronze.select(
+        "zone_id",
+        date.alias("_date"),
+        period.alias("_period"),
+        nd.alias("_nd"),
+        *[P.number_as_double(F.col(m.upper())).alias(f"_{m}") for m in DOUBLE_MEASURES[1:]],
+        *[P.number_as_bigint(F.col(m.upper())).alias(f"_{m}") for m in BIGINT_MEASURES],
         "_extracted_at",
         F.col("target_date").alias(LANDING_DATE),
     )
+    valid = typed.where(F.col("_date").isNotNull() & F.col("_period").between(PERIOD_LO, PERIOD_HI))
+    return valid.select(
+        "zone_id",
+        F.col("_date").alias("settlement_date"),
+        F.col("_period").alias("settlement_period"),
+        *[F.col(f"_{m}").alias(m) for m in MEASURES],
+        "_extracted_at",
+        LANDING_DATE,
+    )
 
 
 def quarantine_demand(bronze: DataFrame) -> DataFrame:
     """Raw demand rows that cannot enter silver, repeats kept, with the first reason that applies."""
-    typed = type_demand(bronze)
+    typed = with_reject_reason(bronze)
     return typed.where(F.col("reason").isNotNull()).select(
         *[f"`{c}`" for c in DEMAND_RAW_COLUMNS], "reason"
     )
@@ -213,7 +215,7 @@ def public_columns(df: DataFrame, kind: str) -> DataFrame:
 
 
 __all__ = [
-    "DEMAND_FIELDS", "scan_raw", "bronze_demand", "bronze_carbon", "type_demand", "conform_demand",
-    "quarantine_demand", "dedup_demand", "silver_demand", "parse_carbon", "silver_carbon",
+    "DEMAND_FIELDS", "scan_raw", "bronze_demand", "bronze_carbon", "conform_demand",
+    "quarantine_demand", "dedup_demand", "silver_demand", "parse_carbon", "with_reject_reason", "silver_carbon",
     "silver_demand_table", "silver_carbon_table", "public_columns",
 ]
