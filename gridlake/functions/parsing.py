@@ -39,8 +39,22 @@ def is_number_text(text: Column) -> Column:
     return text.rlike(NUMBER_TEXT)
 
 
+def number_as_double(text: Column) -> Column:
+    """Number text as double; null if unreadable.
+
+    Whole numbers take Spark's allocation-free integer parser first; only other
+    text falls back to the general floating-point parser.
+    """
+    return F.coalesce(text.try_cast("bigint").cast("double"), text.try_cast("double"))
+
+
+def number_as_bigint(text: Column) -> Column:
+    """Number text as bigint; decimal text is rounded half away from zero."""
+    return F.coalesce(text.try_cast("bigint"), F.round(text.try_cast("double")).try_cast("bigint"))
+
+
 def all_numbers(texts: list[Column]) -> Column:
-    """True when every non-null text is a whole or decimal number.
+    """True when every non-null text is a whole or decimal number (``NUMBER_TEXT``).
 
     The texts are joined and matched with one pattern, which costs one regular
     expression per row instead of one per field.
@@ -50,18 +64,6 @@ def all_numbers(texts: list[Column]) -> Column:
     return joined.rlike(f"^({one}(\x1f{one})*)?$")
 
 
-def number_as_double(text: Column) -> Column:
-    """Number text as double (validate with ``all_numbers`` or ``is_number_text``)."""
-    return text.try_cast("double")
-
-
-def number_as_bigint(text: Column) -> Column:
-    """Number text as bigint; decimal text is rounded half away from zero."""
-    return F.when(text.contains("."), F.round(text.try_cast("double")).try_cast("bigint")).otherwise(
-        text.try_cast("bigint")
-    )
-
-
 def interval_ts(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mmZ`` as a zoneless timestamp with the same wall-clock digits.
 

@@ -95,7 +95,13 @@ def _key_reason(date: Column, period: Column) -> Column:
     )
 
 
+def _typed_measures(m: str) -> Column:
+    text = F.col(m.upper())
+    return P.number_as_double(text) if m in DOUBLE_MEASURES else P.number_as_bigint(text)
+
+
 def _numbers_ok() -> Column:
+    """All measure texts are null or numbers."""
     return P.all_numbers([F.col(m.upper()) for m in MEASURES])
 
 
@@ -118,23 +124,18 @@ def conform_demand(bronze: DataFrame) -> DataFrame:
     Rows with a missing or unreadable date or period, or a period outside
     1-48, are left out (see ``quarantine_demand``). Measures are typed as double
     (the first seven) or bigint (the rest). A measure that is present but not a
-    number fails the job. The filter tests only the key; the number check rides
-    on the ``nd`` projection, which every silver row carries.
+    number fails the job; the check rides on the ``nd`` projection, which every
+    silver row carries, so the filter itself tests only the key.
     """
-    date = P.iso_date(F.col("SETTLEMENT_DATE"))
-    period = P.integer(F.col("SETTLEMENT_PERIOD"))
     nd = P.fail_if(
-        ~_numbers_ok(),
-        "demand measure text is not a number; see the quarantine table",
-        P.number_as_double(F.col("ND")),
+        ~_numbers_ok(), "demand measure text is not a number; see the quarantine table", _typed_measures("nd")
     )
     typed = bronze.select(
         "zone_id",
-        date.alias("_date"),
-        period.alias("_period"),
-        nd.alias("_nd"),
-        *[P.number_as_double(F.col(m.upper())).alias(f"_{m}") for m in DOUBLE_MEASURES[1:]],
-        *[P.number_as_bigint(F.col(m.upper())).alias(f"_{m}") for m in BIGINT_MEASURES],
+        P.iso_date(F.col("SETTLEMENT_DATE")).alias("_date"),
+        P.integer(F.col("SETTLEMENT_PERIOD")).alias("_period"),
+        nd.alias("_t_nd"),
+        *[_typed_measures(m).alias(f"_t_{m}") for m in MEASURES[1:]],
         "_extracted_at",
         F.col("target_date").alias(LANDING_DATE),
     )
@@ -143,7 +144,7 @@ def conform_demand(bronze: DataFrame) -> DataFrame:
         "zone_id",
         F.col("_date").alias("settlement_date"),
         F.col("_period").alias("settlement_period"),
-        *[F.col(f"_{m}").alias(m) for m in MEASURES],
+        *[F.col(f"_t_{m}").alias(m) for m in MEASURES],
         "_extracted_at",
         LANDING_DATE,
     )
