@@ -159,6 +159,17 @@ def carbon_forecast_calibration(spark: SparkSession, data_dir: str, warehouse: W
     return A.carbon_forecast_calibration(_inputs(spark, data_dir, warehouse).silver_carbon)
 
 
+def iterative_outlier_trim(spark: SparkSession, data_dir: str, k: float = 4.0, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per zone, robust mean and spread of demand after repeatedly trimming values beyond k deviations."""
+    from pyspark.sql import functions as F
+
+    from gridlake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    fct = _inputs(spark, data_dir, warehouse).fct
+    return A.iterative_outlier_trim(spark, fct.where(F.col("nd").isNotNull()).select("zone_id", "nd"), k)
+
+
 def approx_nd_quantiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     return A.approx_nd_quantiles(_inputs(spark, data_dir, warehouse).fct)
 
@@ -172,3 +183,18 @@ def approx_distinct_landed_keys(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["fct_demand_halfhourly"]
+
+
+def kmeans_daily_profiles(spark: SparkSession, data_dir: str, k: int = 4, warehouse: Warehouse | None = None) -> DataFrame:
+    """Cluster complete zone-days (after gap filling) by their normalised 48-period demand shape."""
+    from gridlake.plans import modelling
+
+    return modelling.cluster_daily_profiles(A.gap_fill_interpolation(_inputs(spark, data_dir, warehouse).fct), k)
+
+
+def next_day_demand_forecast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Forecast every zone's half-hourly demand for the day after its latest settlement date."""
+    from gridlake.plans import modelling
+
+    i = _inputs(spark, data_dir, warehouse)
+    return modelling.next_day_forecast(i.fct, i.table("grid_zones"))

@@ -319,3 +319,51 @@ def approx_distinct_landed_keys(raw_demand: DataFrame, rsd: float = 0.01) -> Dat
     return raw_demand.groupBy("target_date").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(key, rsd).alias("approx_keys")
     )
+
+
+def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0) -> DataFrame:
+    """Per zone, drop values farther than ``k`` population deviations from the mean until none are.
+
+    The values a zone keeps after any number of rounds are exactly those inside
+    every band so far, which is one interval [lo, hi]; so a round is one
+    aggregation over the values joined to a per-zone state row (lo, hi, count).
+    The state (one row per zone) is checkpointed each round to cut lineage; the
+    loop runs on the driver only over rounds and ends when no zone removed a
+    value, which must happen because every other round shrinks some zone.
+
+    ``values`` has columns (zone_id, nd) with non-null nd. Output: zone_id,
+    mean_nd, sd_nd, n_kept, n_removed, rounds.
+    """
+    values = values.select("zone_id", F.col("nd").cast("double").alias("v"))
+    stats = values.groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("n_total"), F.count(F.lit(1)).alias("n"),
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd"),
+    )
+    state = stats.select(
+        "zone_id", "n_total", "n", "mean", "sd", F.lit(1).alias("rounds"),
+        (F.col("mean") - k * F.col("sd")).alias("lo"), (F.col("mean") + k * F.col("sd")).alias("hi"),
+        F.lit(False).alias("done"),
+    ).checkpoint()
+    while state.where(~F.col("done")).limit(1).count() > 0:
+        active = state.where(~F.col("done")).select("zone_id", "lo", "hi")
+        kept = values.join(active, "zone_id").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        nxt = kept.groupBy("zone_id").agg(
+            F.count(F.lit(1)).alias("n2"), F.avg("v").alias("mean2"), F.stddev_pop("v").alias("sd2")
+        )
+        joined = state.join(nxt, "zone_id", "left")
+        same = F.col("done") | F.col("n2").isNull() | (F.col("n2") == F.col("n"))
+        state = joined.select(
+            "zone_id", "n_total",
+            F.when(same, F.col("n")).otherwise(F.col("n2")).alias("n"),
+            F.when(same, F.col("mean")).otherwise(F.col("mean2")).alias("mean"),
+            F.when(same, F.col("sd")).otherwise(F.col("sd2")).alias("sd"),
+            F.when(same, F.col("rounds")).otherwise(F.col("rounds") + 1).alias("rounds"),
+            F.when(same, F.col("lo")).otherwise(F.greatest(F.col("lo"), F.col("mean2") - k * F.col("sd2"))).alias("lo"),
+            F.when(same, F.col("hi")).otherwise(F.least(F.col("hi"), F.col("mean2") + k * F.col("sd2"))).alias("hi"),
+            same.alias("done"),
+        ).checkpoint()
+    return state.select(
+        "zone_id", F.col("mean").alias("mean_nd"), F.col("sd").alias("sd_nd"),
+        F.col("n").alias("n_kept"), (F.col("n_total") - F.col("n")).alias("n_removed"),
+        F.col("rounds").cast("int").alias("rounds"),
+    )

@@ -11,6 +11,7 @@ partitions, and a table assumes a single writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -130,23 +131,41 @@ def sync_stored_schema(spark: SparkSession, table: KeyedTable) -> bool:
 
 
 def _stage(spark: SparkSession, df: DataFrame, table: KeyedTable) -> str:
-    """Write a merge source once to a staging folder beside the table.
+    """Write a merge source once to a staging folder beside the table, laid out like the table.
 
     Staging cuts the source's lineage: validation and the merge read the staged
-    files, so neither recomputes the source nor depends on cached blocks.
+    files, so neither recomputes the source nor depends on cached blocks. A
+    first merge moves the staged folder into place instead of copying it.
     """
     path = f"{table.path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    table.with_partition(df.select(*_quoted(table.columns))).write.parquet(path)
+    staged = table.with_partition(df.select(*_quoted(table.columns)))
+    staged.write.partitionBy(table.partition_column).parquet(path)
     return path
 
 
-def _touched_partitions(staged: DataFrame, table: KeyedTable) -> list:
-    values = [r[0] for r in staged.select(table.partition_column).distinct().collect()]
+def _read_staged(spark: SparkSession, table: KeyedTable, path: str) -> DataFrame:
+    return read_table(spark, KeyedTable(path, table.schema, table.key, table.partition_column, table.partition_value), with_partition=True)
+
+
+def _staged_partitions(staged: DataFrame, table: KeyedTable) -> list[int]:
+    """Partition values present in the staged files, read from their paths (no Spark job)."""
+    pattern = re.compile(rf"/{re.escape(table.partition_column)}=(-?\d+)/")
+    values = sorted({int(m.group(1)) for f in staged.inputFiles() if (m := pattern.search(f))})
     if len(values) > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"merge source touches {len(values)} partitions")
     return values
 
 
+def _move(spark: SparkSession, src: str, dst: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s.getFileSystem(conf)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def check_keys(df: DataFrame, key: Sequence[str]) -> int:
     """Number of key values that are null in any part or occur more than once."""
     any_null = F.lit(False)
@@ -180,14 +199,17 @@ def merge_upsert(
     """
     staging = _stage(spark, source, table)
     try:
-        staged = spark.read.parquet(staging)
+        staged = _read_staged(spark, table, staging)
         if check_keys(staged, table.key):
             raise MergeRejected(f"merge source for {table.path} has null or repeated keys")
         sync_stored_schema(spark, table)
+        if not path_exists(spark, table.path):
+            _move(spark, staging, table.path)
+            return
         if stored_schema(spark, table.path) is None:
             _write_partitions(staged, table)
             return
-        touched = _touched_partitions(staged, table)
+        touched = _staged_partitions(staged, table)
         if not touched:
             return
         target = read_table(spark, table, with_partition=True).where(
@@ -207,7 +229,8 @@ def merge_upsert(
             raise ValueError(f"unknown keep policy {keep!r}")
         _write_partitions(merged, table)
     finally:
-        delete_path(spark, staging)
+        if path_exists(spark, staging):
+            delete_path(spark, staging)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
