@@ -70,7 +70,13 @@ def interval_ts(text: Column) -> Column:
     The Z is matched as a literal and no zone shift applies. Other text,
     including text with seconds, gives null.
     """
-    return F.when(text.rlike(INTERVAL_TS_TEXT), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm'Z'")))
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    return F.when(
+        text.rlike(INTERVAL_TS_TEXT),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
+    )
 
 
 def fail_if(condition: Column, message: str, value: Column) -> Column:
