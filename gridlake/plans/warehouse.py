@@ -206,9 +206,16 @@ class Inputs:
 
     @cached_property
     def fct_with_calendar(self) -> DataFrame:
-        """Fact rows with the calendar's attributes (broadcast join on ``date_key``)."""
+        """Fact rows with the calendar's attributes, joined on ``date_key``.
+
+        The calendar is broadcast when its known size allows (see ``join_calendar``).
+        """
+        from gridlake.operators.joins import MAX_BROADCAST_DAYS
+
         cal = self.calendar.df.drop("full_date")
-        return self.fct.join(F.broadcast(cal), "date_key")
+        if self.calendar.n_days <= MAX_BROADCAST_DAYS:
+            cal = F.broadcast(cal)
+        return self.fct.join(cal, "date_key")
 
 
 __all__ = ["Warehouse", "Inputs", "DEFAULT_CALENDAR_END", "CARBON_RAW"]
