@@ -30,7 +30,7 @@ def _inputs(spark, data_dir, warehouse=None, calendar_end=DEFAULT_CALENDAR_END)
 
 def dashboard_last_updated(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.dashboard_last_updated(i.silver_demand, i.silver_carbon)
+    return R.dashboard_last_updated(i.silver_demand_keys, i.silver_carbon_keys)
 
 
 def carbon_trend(spark: SparkSession, data_dir: str, start=None, end=None, warehouse: Warehouse | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def demand_profile(spark: SparkSession, data_dir: str, day=None, warehouse: Ware
 
 
 def demand_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return R.demand_dates(_inputs(spark, data_dir, warehouse).fct)
+    return R.demand_dates(_inputs(spark, data_dir, warehouse).fct_keys)
 
 
 def carbon_date_bounds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def carbon_date_bounds(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def latest_demand_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return R.latest_demand_date(_inputs(spark, data_dir, warehouse).fct)
+    return R.latest_demand_date(_inputs(spark, data_dir, warehouse).fct_keys)
 
 
 def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def demand_for_day(spark: SparkSession, data_dir: str, day=DEFAULT_REPORT_DAY, w
 
 def freshness_by_zone(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.freshness_by_zone(i.silver_demand, i.silver_carbon)
+    return R.freshness_by_zone(i.silver_demand_keys, i.silver_carbon_keys)
 
 
 def stale_zones(
@@ -71,12 +71,12 @@ def stale_zones(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.stale_zones(i.table("grid_zones"), R.freshness_by_zone(i.silver_demand, i.silver_carbon), as_of, max_age)
+    return R.stale_zones(i.table("grid_zones"), R.freshness_by_zone(i.silver_demand_keys, i.silver_carbon_keys), as_of, max_age)
 
 
 def zone_coverage_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.zone_coverage_summary(i.table("grid_zones"), i.fct, i.agg_daily_carbon)
+    return R.zone_coverage_summary(i.table("grid_zones"), i.fct_keys, i.agg_daily_carbon)
 
 
 # ---------------------------------------------------------------- analytics

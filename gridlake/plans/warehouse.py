@@ -188,6 +188,37 @@ class Inputs:
             return read_silver_carbon(self.spark, self.warehouse)
         return silver.public_columns(silver.silver_carbon(self.bronze_carbon), "carbon")
 
+    @cached_property
+    def silver_demand_keys(self) -> DataFrame:
+        """Every row that enters silver demand, before deduplication (key, stamps and measures).
+
+        Its key set, and the greatest stamp and date per zone, equal silver's:
+        each key's winner carries the key's greatest stamp. Reports that need
+        only those skip the deduplication shuffle of whole rows.
+        """
+        if self.warehouse:
+            return self.silver_demand
+        return silver.conform_demand(self.bronze_demand)
+
+    @cached_property
+    def silver_carbon_keys(self) -> DataFrame:
+        """Every reading that enters silver carbon, before deduplication (see ``silver_demand_keys``)."""
+        if self.warehouse:
+            return self.silver_carbon
+        return silver.parse_carbon(self.bronze_carbon)
+
+    @cached_property
+    def fct_keys(self) -> DataFrame:
+        """(zone_id, settlement_date) of every fact row, possibly repeated: silver keys dated in the calendar."""
+        if self.warehouse:
+            return self.fct.select("zone_id", "settlement_date")
+        keys = self.silver_demand_keys.select("zone_id", "settlement_date")
+        from gridlake.operators.joins import join_calendar
+
+        return join_calendar(keys, self.calendar.df, F.col("settlement_date"), self.calendar.n_days).select(
+            "zone_id", "settlement_date"
+        )
+
     @cached_property
     def calendar(self) -> gold.Calendar:
         return gold.dim_date(self.spark, self.calendar_start, self.calendar_end)
