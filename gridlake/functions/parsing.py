@@ -21,9 +21,21 @@ INTERVAL_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})Z$"
 
 
 def iso_date(text: Column) -> Column:
-    """ISO date text (a trailing T time part ignored) as a date; null if unreadable."""
-    day = F.regexp_extract(text, ISO_DATE_TEXT, 1)
-    return F.when(day != "", day.try_cast("date"))
+    """ISO date text (a trailing T time part ignored) as a date; null if unreadable.
+
+    Accepts what ``ISO_DATE_TEXT`` accepts: ten characters ``yyyy-MM-dd``,
+    optionally followed by ``T`` and anything. The layout is checked by
+    position and the date by a cast, which avoids a regular expression per row.
+    """
+    n = F.length(text)
+    day = F.substring(text, 1, 10)
+    shaped = (
+        ((n == 10) | ((n > 10) & (F.substring(text, 11, 1) == "T")))
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & (F.translate(day, "0123456789", "") == "--")
+    )
+    return F.when(shaped, day.try_cast("date"))
 
 
 def is_integer_text(text: Column) -> Column:

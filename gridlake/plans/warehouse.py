@@ -20,6 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlake.plans import gold, silver
 from gridlake.schemas import CALENDAR_START, CARBON_RAW, DEMAND_RAW
@@ -76,15 +77,22 @@ class Warehouse:
 # ---------------------------------------------------------------- silver steps
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    DEMAND_RAW.fields + [T.StructField("reason", T.StringType()), T.StructField("landing_month", T.IntegerType())]
+)
+
+
 def write_quarantine(bronze: DataFrame, wh: Warehouse) -> None:
-    """Store the demand rows silver cannot take, replacing the landing days read."""
-    (
-        silver.quarantine_demand(bronze)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("target_date")
-        .parquet(wh.quarantine_demand)
+    """Store the demand rows silver cannot take, replacing what was stored for their landing days.
+
+    The table is small, so it is partitioned by landing month rather than day,
+    which keeps it to a few files; a rerun replaces whole landing days inside
+    the months it touches.
+    """
+    rows = silver.quarantine_demand(bronze).withColumn(
+        "landing_month", (F.year("target_date") * 100 + F.month("target_date")).cast("int")
     )
+    storage.replace_groups(bronze.sparkSession, wh.quarantine_demand, QUARANTINE_SCHEMA, rows, ["target_date"], "landing_month")
 
 
 def merge_silver_demand(spark: SparkSession, wh: Warehouse, bronze: DataFrame, keep: str = "source") -> None:
@@ -108,11 +116,8 @@ def read_silver_carbon(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T.StructType(DEMAND_RAW.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(wh.quarantine_demand).select(
-        *[f"`{f.name}`" for f in schema.fields]
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine_demand).select(
+        *[f"`{f.name}`" for f in QUARANTINE_SCHEMA.fields[:-1]]
     )
 
 
