@@ -163,9 +163,6 @@ def iterative_outlier_trim(spark: SparkSession, data_dir: str, k: float = 4.0, w
     """Per zone, robust mean and spread of demand after repeatedly trimming values beyond k deviations."""
     from pyspark.sql import functions as F
 
-    from gridlake.session import checkpoint_root
-
-    checkpoint_root(spark)
     fct = _inputs(spark, data_dir, warehouse).fct
     return A.iterative_outlier_trim(spark, fct.where(F.col("nd").isNotNull()).select("zone_id", "nd"), k)
 

@@ -321,19 +321,32 @@ def approx_distinct_landed_keys(raw_demand: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0) -> DataFrame:
+def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0, state_dir: str | None = None) -> DataFrame:
     """Per zone, drop values farther than ``k`` population deviations from the mean until none are.
 
     The values a zone keeps after any number of rounds are exactly those inside
     every band so far, which is one interval [lo, hi]; so a round is one
     aggregation over the values joined to a per-zone state row (lo, hi, count).
-    The state (one row per zone) is checkpointed each round to cut lineage; the
-    loop runs on the driver only over rounds and ends when no zone removed a
-    value, which must happen because every other round shrinks some zone.
+    The state (one row per zone) is written to ``state_dir`` each round and read
+    back, which cuts the lineage; the loop runs on the driver only over rounds
+    and ends when no zone removed a value, which must happen because every
+    other round shrinks some zone.
 
     ``values`` has columns (zone_id, nd) with non-null nd. Output: zone_id,
     mean_nd, sd_nd, n_kept, n_removed, rounds.
     """
+    import uuid
+
+    from gridlake.session import new_workspace
+
+    state_dir = state_dir or new_workspace(spark, "outlier_trim")
+    rounds_written = iter(range(1_000_000_000))
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{state_dir}/round-{next(rounds_written)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     values = values.select("zone_id", F.col("nd").cast("double").alias("v"))
     stats = values.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_total"), F.count(F.lit(1)).alias("n"),
@@ -343,7 +356,8 @@ def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0) -> DataFram
         "zone_id", "n_total", "n", "mean", "sd", F.lit(1).alias("rounds"),
         (F.col("mean") - k * F.col("sd")).alias("lo"), (F.col("mean") + k * F.col("sd")).alias("hi"),
         F.lit(False).alias("done"),
-    ).checkpoint()
+    )
+    state = keep(state)
     while state.where(~F.col("done")).limit(1).count() > 0:
         active = state.where(~F.col("done")).select("zone_id", "lo", "hi")
         kept = values.join(active, "zone_id").where(F.col("v").between(F.col("lo"), F.col("hi")))
@@ -361,7 +375,8 @@ def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0) -> DataFram
             F.when(same, F.col("lo")).otherwise(F.greatest(F.col("lo"), F.col("mean2") - k * F.col("sd2"))).alias("lo"),
             F.when(same, F.col("hi")).otherwise(F.least(F.col("hi"), F.col("mean2") + k * F.col("sd2"))).alias("hi"),
             same.alias("done"),
-        ).checkpoint()
+        )
+        state = keep(state)
     return state.select(
         "zone_id", F.col("mean").alias("mean_nd"), F.col("sd").alias("sd_nd"),
         F.col("n").alias("n_kept"), (F.col("n_total") - F.col("n")).alias("n_removed"),
