@@ -37,3 +37,25 @@ def test_incremental_refresh_reads_only_listed_landings(spark, sf0001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(target_date" in text
     assert df.select("target_date").distinct().count() <= 1
+
+
+def test_dedup_reduces_each_key_before_the_shuffle(spark, sf0001):
+    from gridlake.plans import silver
+
+    text = plan(silver.silver_demand(Inputs(spark, sf0001).bronze_demand))
+    before_exchange = text.split("Exchange hashpartitioning")[1]
+    assert "partial_max" in before_exchange
+
+
+def test_hot_key_with_a_third_of_the_rows(spark):
+    import datetime as dt
+
+    from gridlake.plans import silver
+    from rows import STAMP, demand_frame, demand_row
+
+    hot = [demand_row(period="7", nd=str(i), stamp=STAMP + dt.timedelta(seconds=i % 50)) for i in range(3000)]
+    rest = [demand_row(zone=z, period=str(p), nd="1") for z in range(2, 22) for p in range(1, 49)][:6000]
+    out = silver.silver_demand(demand_frame(spark, hot + rest).repartition(16))
+    rows = {(r.zone_id, r.settlement_period): r.nd for r in out.collect()}
+    assert len(rows) == 1 + len({(z, p) for z in range(2, 22) for p in range(1, 49)} & {(r[1], int(r[3])) for r in rest})
+    assert rows[(1, 7)] == max(float(i) for i in range(3000) if i % 50 == 49)
