@@ -46,7 +46,7 @@ def demand_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def carbon_date_bounds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return R.carbon_date_bounds(_inputs(spark, data_dir, warehouse).agg_daily_carbon)
+    return R.carbon_date_bounds(_inputs(spark, data_dir, warehouse).carbon_day_keys)
 
 
 def latest_demand_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def stale_zones(
 
 def zone_coverage_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.zone_coverage_summary(i.table("grid_zones"), i.fct_keys, i.agg_daily_carbon)
+    return R.zone_coverage_summary(i.table("grid_zones"), i.fct_keys, i.carbon_day_keys)
 
 
 # ---------------------------------------------------------------- analytics

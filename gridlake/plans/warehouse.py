@@ -224,6 +224,18 @@ class Inputs:
             "zone_id", "settlement_date"
         )
 
+    @cached_property
+    def carbon_day_keys(self) -> DataFrame:
+        """(zone_id, date_key, full_date) of every daily carbon row: zone-days with a reading in the calendar."""
+        if self.warehouse:
+            return self.agg_daily_carbon.select("zone_id", "date_key", "full_date")
+        from gridlake.operators.joins import join_calendar
+
+        keys = self.silver_carbon_keys.select("zone_id", F.to_date("from_ts").alias("_day")).distinct()
+        return join_calendar(keys, self.calendar.df, F.col("_day"), self.calendar.n_days, columns=("date_key", "full_date")).select(
+            "zone_id", "date_key", "full_date"
+        )
+
     @cached_property
     def calendar(self) -> gold.Calendar:
         return gold.dim_date(self.spark, self.calendar_start, self.calendar_end)
