@@ -19,26 +19,28 @@ def _inputs(spark, data_dir, warehouse=None, calendar_end=DEFAULT_CALENDAR_END)
 
 def quality_report(spark: SparkSession, data_dir: str, calendar_end=DEFAULT_CALENDAR_END, warehouse: Warehouse | None = None) -> DataFrame:
     """Evaluate every declared rule over silver and gold, store the report and return it."""
-    from gridlake.plans.gold import Calendar, agg_daily_carbon, fct_demand_halfhourly
+    from gridlake.plans.gold import agg_daily_carbon, fct_demand_halfhourly
     from gridlake.sources.storage import materialize_table
 
     i = _inputs(spark, data_dir, warehouse, calendar_end)
     wh = warehouse or Warehouse(new_workspace(spark, "quality_report"))
     if warehouse is None:
-        # Each table is computed once and written into the job's folder, so the
-        # rules (several aggregates per table) read it instead of re-deriving
-        # silver from the raw files for every rule.
+        # Tables whose derivation shuffles (both silver tables and the daily
+        # rollup) are computed once and written into the job's folder, so the
+        # rules (several aggregates per table) read them instead of re-deriving
+        # silver from the raw files for every rule. The calendar and the fact
+        # (a broadcast join over stored silver) stay lazy.
         def store(df, name):
             return materialize_table(spark, df, wh.path("checked", name))
 
         silver_demand = store(i.silver_demand, "silver_demand")
         silver_carbon = store(i.silver_carbon, "silver_carbon_intensity")
-        calendar = Calendar(store(i.calendar.df, "dim_date"), i.calendar.start, i.calendar.end)
+        calendar = i.calendar
         tables = {
             rules.SILVER_DEMAND_MODEL: silver_demand,
             rules.SILVER_CARBON_MODEL: silver_carbon,
             "dim_date": calendar.df,
-            "fct_demand_halfhourly": store(fct_demand_halfhourly(silver_demand, calendar), "fct_demand_halfhourly"),
+            "fct_demand_halfhourly": fct_demand_halfhourly(silver_demand, calendar),
             "agg_daily_carbon": store(agg_daily_carbon(silver_carbon, calendar), "agg_daily_carbon"),
         }
     else:
