@@ -23,6 +23,13 @@ QUERY_FILES = {
     "build_dim_date": "dim_date",
     "build_fct_demand_halfhourly": "fct_demand_halfhourly",
     "build_agg_daily_carbon": "agg_daily_carbon",
+    # A stream ends at the batch result, so it shares the batch statement.
+    "stream_silver_demand": "silver_demand",
+    "stream_silver_carbon": "silver_carbon",
+    "stream_daily_carbon": "agg_daily_carbon",
+    "stream_last_updated": "dashboard_last_updated",
+    "stream_land_demand_payloads": "land_demand_payloads",
+    "stream_land_carbon_payloads": "land_carbon_payloads",
 }
 
 
