@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.llm import credentials, language, line_dedup, pieces, simhash, source_mix
+from gridlake.llm import (
+    cover_tree,
+    credentials,
+    language,
+    line_dedup,
+    pieces,
+    projection_search,
+    simhash,
+    source_mix,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +59,14 @@ def scan_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without runs of lines that occur earlier."""
     return line_dedup.line_report(_table(spark, data_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return projection_search.nearest(vectors.filter("vec_id % 20 = 0"), vectors, k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and survivor among embeddings of equal label."""
+    return cover_tree.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
