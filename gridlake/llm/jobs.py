@@ -13,6 +13,7 @@ from gridlake.llm import (
     line_dedup,
     pieces,
     projection_search,
+    recompression,
     simhash,
     source_mix,
 )
@@ -70,3 +71,8 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, group and survivor among embeddings of equal label."""
     return cover_tree.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def dedup_document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without sequences of 13 words that a document with a smaller id has."""
+    return recompression.drop_repeated_words(_table(spark, data_dir, "documents"), size=13, digest=True)
