@@ -5,7 +5,7 @@ means the same everywhere. Which neighbours pair up depends on their names alone
 carries the stretch of words that settled it: wherever those words stand, the symbol stands.
 
 A window of words is filed under its highest symbol that the window alone settles. Equal windows
-of any documents therefore meet under one symbol, where their words are compared by hash.
+of any documents therefore meet under one symbol, where a hash of symbol and words compares them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ FAR = 1 << 40
 PORTION = 3_000_000
 #: Characters of text whose windows meet in one task.
 BUCKET_CHARACTERS = 24_000_000
-FILED_SCHEMA = "bucket long, gone boolean, symbols binary, sizes binary, starts binary, docs binary, words binary"
+FILED_SCHEMA = "bucket long, gone boolean, sizes binary, starts binary, docs binary, keys binary"
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -88,9 +88,8 @@ def window_symbols(words: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
     return best[:n]
 
 
-def earlier_elsewhere(symbol: np.ndarray, window: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    """True for windows that also occur in a document with a smaller id."""
-    key = mix(symbol, window)
+def earlier_elsewhere(key: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """True for windows, by their keys, that also occur in a document with a smaller id."""
     order = np.argsort(key, kind="stable")
     group = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
     least = np.repeat(np.minimum.reduceat(doc_id[order], group), np.diff(np.append(group, len(key))))
@@ -123,22 +122,22 @@ def _filed(docs: list[int], texts: list[str], size: int, buckets: int) -> Iterat
     rolling = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
         rolling = rolling * ODD[0] + words[k : k + len(rolling)]
-    window = np.append(mix(rolling, 0) >> np.uint64(32), np.zeros(size - 1, dtype=np.uint64))[inside]
     symbol, start, doc_id = window_symbols(words, doc, size)[inside], at[inside], np.array(docs, dtype=np.int64)[doc[inside]]
-    gone = earlier_elsewhere(symbol, window, doc_id)
+    key = mix(symbol, np.append(rolling, np.zeros(size - 1, dtype=np.uint64))[inside])
+    gone = earlier_elsewhere(key, doc_id)
 
     if gone.any():
         first, count = _runs(np.zeros(gone.sum()), start[gone], doc_id[gone])
-        yield int(doc_id[0] % buckets), True, b"", pack(count), pack(start[gone][first]), pack(doc_id[gone][first]), b""
-    symbol, window, start, doc_id = symbol[~gone], window[~gone].astype(np.uint32), start[~gone], doc_id[~gone]
+        yield int(doc_id[0] % buckets), True, pack(count), pack(start[gone][first]), pack(doc_id[gone][first]), b""
+    symbol, key, start, doc_id = symbol[~gone], key[~gone], start[~gone], doc_id[~gone]
     first, count = _runs(symbol, start, doc_id)
     bucket = (mix(symbol[first], 1) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         held = np.repeat(first[rows] - np.cumsum(count[rows]) + count[rows], count[rows]) + np.arange(count[rows].sum())
         yield (
-            int(bucket[rows[0]]), False, symbol[first[rows]].tobytes(), pack(count[rows]),
-            pack(start[first[rows]]), pack(doc_id[first[rows]]), window[held].tobytes(),
+            int(bucket[rows[0]]), False, pack(count[rows]),
+            pack(start[first[rows]]), pack(doc_id[first[rows]]), key[held].tobytes(),
         )
 
 
@@ -148,11 +147,10 @@ def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     for gone, some in rows.groupby("gone"):
         count, start, doc_id = (joined(some[c], unpack) for c in ("sizes", "starts", "docs"))
         if not gone:
-            symbol = np.repeat(joined(some["symbols"], lambda x: np.frombuffer(x, np.uint64)), count)
-            window = joined(some["words"], lambda x: np.frombuffer(x, np.uint32))
+            key = joined(some["keys"], lambda x: np.frombuffer(x, np.uint64))
             start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             doc_id = np.repeat(doc_id, count)
-            found = earlier_elsewhere(symbol, window, doc_id)
+            found = earlier_elsewhere(key, doc_id)
             start, doc_id, count = start[found], doc_id[found], np.ones(found.sum(), dtype=np.int64)
         parts.append((doc_id, start, start + count - 1 + size))
     doc_id, start, end = (np.concatenate(x) for x in zip(*parts))
@@ -188,7 +186,7 @@ def repeated_words(docs: DataFrame, size: int = 13) -> DataFrame:
             portion = np.cumsum(batch["text"].str.len()) // PORTION
             for _, some in batch.groupby(portion.to_numpy()):
                 rows = list(_filed(some["doc_id"].tolist(), some["text"].tolist(), size, buckets))
-                yield pd.DataFrame(rows, columns=["bucket", "gone", "symbols", "sizes", "starts", "docs", "words"])
+                yield pd.DataFrame(rows, columns=["bucket", "gone", "sizes", "starts", "docs", "keys"])
 
     return (
         texts.mapInPandas(file, FILED_SCHEMA)
