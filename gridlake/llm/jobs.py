@@ -16,6 +16,7 @@ from gridlake.llm import (
     recompression,
     simhash,
     source_mix,
+    suffix_dedup,
 )
 
 
@@ -76,3 +77,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without sequences of 13 words that a document with a smaller id has."""
     return recompression.drop_repeated_words(_table(spark, data_dir, "documents"), size=13, digest=True)
+
+
+def dedup_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 400-byte strings that occur more than once."""
+    return suffix_dedup.drop_repeated_bytes(_table(spark, data_dir, "documents"), size=400, digest=True)
