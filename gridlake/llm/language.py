@@ -181,4 +181,4 @@ def held_out(doc_id: Column | str) -> Column:
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """``docs`` without documents that have no letters or no language that holds ``least_score`` of them."""
     rejected = identify(docs, model).filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), docs["doc_id"] == F.col("_rejected"), "left_anti")
+    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")

@@ -78,9 +78,12 @@ def _cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
 
 
 def _with_cut(docs: DataFrame, least_words: int) -> DataFrame:
-    runs = repeated_lines(docs, least_words).withColumnsRenamed({"doc_id": "_doc", "runs": "_runs"})
+    """(row, cut): each row of ``docs`` with its text cut and the counts of lines."""
+    runs = repeated_lines(docs, least_words)
     cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed long")
-    return docs.join(runs, docs["doc_id"] == runs["_doc"], "left").withColumn("_cut", cut(docs["text"], "_runs"))
+    return docs.join(runs, docs["doc_id"] == runs["doc_id"], "left").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), cut(docs["text"], runs["runs"]).alias("cut")
+    )
 
 
 def line_report(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -90,7 +93,7 @@ def line_report(docs: DataFrame, least_words: int = 50) -> DataFrame:
     has no lines and repeats nothing. An empty text is one empty line.
     """
     return _with_cut(docs.select("doc_id", "text"), least_words).select(
-        "doc_id", "_cut.n_lines", "_cut.n_removed", "_cut.text"
+        "row.doc_id", "cut.n_lines", "cut.n_removed", "cut.text"
     )
 
 
@@ -99,8 +102,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     All columns stay; n_chars, if there is one, is counted anew.
     """
-    cut = _with_cut(docs, least_words).filter("_cut.n_removed = 0 OR trim(_cut.text) <> ''")
-    new = {"text": F.col("_cut.text")}
+    cut = _with_cut(docs, least_words).filter("cut.n_removed = 0 OR trim(cut.text) <> ''")
+    new = {"text": F.col("cut.text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length("_cut.text").cast(docs.schema["n_chars"].dataType)
-    return cut.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
+        new["n_chars"] = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

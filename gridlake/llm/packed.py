@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -17,3 +18,8 @@ def unpack(data: bytes) -> np.ndarray:
 def joined(column, read) -> np.ndarray:
     """All arrays of a column of bytes in one."""
     return np.concatenate([read(x) for x in column])
+
+
+def lists(numbers: np.ndarray, cuts: np.ndarray) -> pd.Series:
+    """A column of arrays: the numbers cut before each of the places, of which the first is 0."""
+    return pd.Series(np.split(numbers, cuts[1:]) if len(cuts) else [], dtype=object)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.packed import joined, pack, unpack
+from gridlake.llm.packed import joined, lists, pack, unpack
 
 ROUNDS = 3
 FAR = 1 << 40
@@ -156,19 +156,17 @@ def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     doc_id, start, end = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((start, doc_id))
     doc_id, start, end = doc_id[order], start[order], end[order]
-    if not len(order):
-        return pd.DataFrame({"doc_id": [], "starts": [], "ends": []})
     # A run ends where the next one of its document starts behind all that came before.
-    new_doc = np.append(True, doc_id[1:] != doc_id[:-1])
+    new_doc = np.append(True, doc_id[1:] != doc_id[:-1])[: len(order)]
     number = np.cumsum(new_doc)
     reach = np.maximum.accumulate(end + number * FAR) - number * FAR
-    first = np.flatnonzero(new_doc | np.append(True, start[1:] > reach[:-1]))
-    last = np.append(first[1:], len(order)) - 1
+    first = np.flatnonzero(new_doc | np.append(True, start[1:] > reach[:-1])[: len(order)])
+    last = np.append(first[1:], len(order))[: len(first)] - 1
     cuts = np.flatnonzero(new_doc[first])
     return pd.DataFrame({
         "doc_id": doc_id[first][cuts],
-        "starts": np.split(start[first], cuts[1:]),
-        "ends": np.split(reach[last], cuts[1:]),
+        "starts": lists(start[first], cuts),
+        "ends": lists(reach[last], cuts),
     })
 
 

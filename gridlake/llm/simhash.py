@@ -139,5 +139,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without the documents whose group of near duplicates has a smaller doc_id; all columns stay."""
     groups = near_duplicates(docs, shingle_words, max_bits)
-    extra = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(extra, docs["doc_id"] == extra["_copy"], "left_anti")
+    extra = groups.filter("doc_id <> component_id")
+    return docs.join(extra, docs["doc_id"] == extra["doc_id"], "left_anti")

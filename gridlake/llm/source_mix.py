@@ -107,9 +107,6 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Needs distinct doc_ids; rows with a null doc_id are left out.
     """
-    copies = draw(docs, **options).filter("copies > 0").selectExpr("doc_id AS _doc", "int(copies) AS _copies")
-    return (
-        docs.join(copies, docs["doc_id"] == copies["_doc"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .drop("_doc", "_copies", "_copy")
-    )
+    taken = draw(docs, **options).filter("copies > 0")
+    copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"]).select(*[docs[c] for c in docs.columns])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.packed import joined, pack, unpack
+from gridlake.llm.packed import joined, lists, pack, unpack
 from gridlake.llm.storage import stored
 
 BASE = 0x9E3779B97F4A7C15
@@ -141,7 +141,7 @@ def _keys(docs: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iter
 def _by_document(doc: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     order = np.argsort(doc, kind="stable")
     cuts = np.flatnonzero(np.append(True, np.diff(doc[order]) != 0)[: len(doc)])
-    return pd.DataFrame({"doc_id": doc[order][cuts]} | {k: np.split(v[order], cuts[1:]) if len(cuts) else [] for k, v in columns.items()})
+    return pd.DataFrame({"doc_id": doc[order][cuts]} | {k: lists(v[order], cuts) for k, v in columns.items()})
 
 
 def _settled(rows: pd.DataFrame) -> pd.DataFrame:
