@@ -27,7 +27,8 @@ SAME_SCRIPT = {7: 0}  # additions to Latin
 LEAST_SCRIPT_SHARE = 0.01
 #: What a switch costs, in units of log probability.
 SWITCH = 12.0
-PORTION = 6_000_000
+#: Characters labelled, and counted in training, at a time: they bound a worker's memory.
+PORTION, TRAINING_PORTION = 4_000_000, 500_000
 
 
 @dataclass
@@ -62,7 +63,7 @@ def scripts(words: list[str]) -> np.ndarray:
     return found
 
 
-def train(labelled: DataFrame, sample_rows: int = 40_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 10_000) -> LanguageModel:
     """A model from the text and lang of a sample of about ``sample_rows`` labelled rows.
 
     The sample goes by a hash of the text, so reruns agree. Rows without text or lang don't
@@ -76,13 +77,14 @@ def train(labelled: DataFrame, sample_rows: int = 40_000) -> LanguageModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = [w for t in texts for w in WORD.findall(t)]
-                if words:
-                    found = np.bincount(grams(words)[0], minlength=BUCKETS)
-                    by_script = np.bincount(scripts(words), minlength=len(SCRIPT_STARTS))
-                    counts = np.concatenate([found, by_script])
-                    used = np.flatnonzero(counts)
-                    yield pd.DataFrame({"lang": lang, "item": used, "n": counts[used]})
+                counts = np.zeros(BUCKETS + len(SCRIPT_STARTS), dtype=np.int64)
+                portion = np.cumsum(texts.str.len()) // TRAINING_PORTION
+                for _, some in texts.groupby(portion):
+                    if words := [w for t in some for w in WORD.findall(t)]:
+                        counts[:BUCKETS] += np.bincount(grams(words)[0], minlength=BUCKETS)
+                        counts[BUCKETS:] += np.bincount(scripts(words), minlength=len(SCRIPT_STARTS))
+                used = np.flatnonzero(counts)
+                yield pd.DataFrame({"lang": lang, "item": used, "n": counts[used]})
 
     counts = labelled.mapInPandas(count, "lang string, item int, n long").groupBy("lang", "item").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
