@@ -23,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
 #: Encoded words a worker remembers, and the longest word it remembers.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 250_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 64
+#: Characters encoded at a time; some twenty numbers for each are in memory.
+PORTION = 400_000
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>, decoded string"
 DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -160,11 +162,11 @@ def encoder(model_file: str) -> PieceEncoder:
 
 
 def _encoded(batches: Iterator[pd.DataFrame], model_file: str) -> Iterator[tuple[list, list[list[int]], list[str]]]:
-    """Ids and decoded texts in portions of a few million characters, which bound a worker's memory."""
+    """Ids and decoded texts of a portion of the documents at a time."""
     pieces = encoder(model_file)
     for batch in batches:
         texts = batch["text"].tolist()
-        portion = np.cumsum([len(t) for t in texts]) // 2_000_000
+        portion = np.cumsum([len(t) for t in texts]) // PORTION
         for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(portion)) + 1):
             ids = pieces.encode([texts[k] for k in rows])
             yield batch["doc_id"].iloc[rows].tolist(), ids, pieces.decode(ids)
