@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from rows import documents, none, texts
+from sample_texts import documents, none, texts
 
 from gridlake.llm import line_dedup, recompression, simhash, suffix_dedup
 
