@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # ISO date, optionally followed by a 'T' time part that is ignored.
 ISO_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(T.*)?$"
 # Whole number, optional sign.
-INTEGER_TEXT = r"^[+-]?\d+$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 # Whole or decimal number, optional sign.
-NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+NUMBER_TEXT = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 # Carbon interval bound, minute precision with a literal Z.
 INTERVAL_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})Z$"
 
@@ -47,10 +47,6 @@ def integer(text: Column, type_name: str = "int") -> Column:
     return F.when(is_integer_text(text), text.try_cast(type_name))
 
 
-def is_number_text(text: Column) -> Column:
-    return text.rlike(NUMBER_TEXT)
-
-
 def number_as_double(text: Column) -> Column:
     """Number text as double; null if unreadable.
 
@@ -71,9 +67,8 @@ def all_numbers(texts: list[Column]) -> Column:
     The texts are joined and matched with one pattern, which costs one regular
     expression per row instead of one per field.
     """
-    one = NUMBER_TEXT[1:-1]
-    joined = F.concat_ws("\x1f", *texts)
-    return joined.rlike(f"^({one}(\x1f{one})*)?$")
+    joined = F.concat_ws("\x1f", F.lit("0"), *texts)  # the constant keeps a lone empty text apart from none
+    return joined.rlike(f"^0(\x1f{NUMBER_TEXT})*\\z")
 
 
 def interval_ts(text: Column) -> Column:

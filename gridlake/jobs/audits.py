@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlake.operators import quality as Q
 from gridlake.plans import audits as AU
 from gridlake.plans import gold, rules
 from gridlake.plans.refresh import evaluate_quality
-from gridlake.plans.warehouse import DEFAULT_CALENDAR_END, Inputs, Warehouse, read_quarantine, write_quarantine
+from gridlake.plans.warehouse import Inputs, Warehouse, read_quarantine, write_quarantine
 from gridlake.session import new_workspace
 
 
-def _inputs(spark, data_dir, warehouse=None, calendar_end=DEFAULT_CALENDAR_END) -> Inputs:
+def _inputs(spark, data_dir, warehouse=None, calendar_end=None) -> Inputs:
     return Inputs(spark, data_dir, calendar_end=calendar_end, warehouse=warehouse)
 
 
-def quality_report(spark: SparkSession, data_dir: str, calendar_end=DEFAULT_CALENDAR_END, warehouse: Warehouse | None = None) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, calendar_end=None, warehouse: Warehouse | None = None) -> DataFrame:
     """Evaluate every declared rule over silver and gold, store the report and return it."""
     from gridlake.plans.gold import agg_daily_carbon, fct_demand_halfhourly
-    from gridlake.sources.storage import materialize_table
+    from gridlake.sources.storage import materialize_table, remove
 
     i = _inputs(spark, data_dir, warehouse, calendar_end)
     wh = warehouse or Warehouse(new_workspace(spark, "quality_report"))
@@ -51,7 +50,10 @@ def quality_report(spark: SparkSession, data_dir: str, calendar_end=DEFAULT_CALE
             "fct_demand_halfhourly": i.fct,
             "agg_daily_carbon": i.agg_daily_carbon,
         }
-    return evaluate_quality(spark, wh, tables)
+    report = evaluate_quality(spark, wh, tables)
+    if warehouse is None:
+        remove(spark, wh.path("checked"))
+    return report
 
 
 def silver_demand_duplicate_settlements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -115,6 +117,3 @@ def demand_revision_latency(spark: SparkSession, data_dir: str, run_ts=None) ->
 
 def late_actuals_report(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     return AU.late_actuals_report(Inputs(spark, data_dir, run_ts).bronze_carbon)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["F"]

@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.plans import silver
 from gridlake.plans.warehouse import (
-    DEFAULT_CALENDAR_END,
     Inputs,
     Warehouse,
     build_agg_daily_carbon as _store_agg,
@@ -56,7 +54,7 @@ def build_silver_carbon(spark: SparkSession, data_dir: str, run_ts=None, warehou
 
 
 def build_dim_date(
-    spark: SparkSession, data_dir: str | None = None, start=CALENDAR_START, end=DEFAULT_CALENDAR_END,
+    spark: SparkSession, data_dir: str | None = None, start=CALENDAR_START, end=None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store and return the calendar dimension from ``start`` to ``end``."""
@@ -65,7 +63,7 @@ def build_dim_date(
 
 
 def build_fct_demand_halfhourly(
-    spark: SparkSession, data_dir: str, run_ts=None, calendar_end=DEFAULT_CALENDAR_END,
+    spark: SparkSession, data_dir: str, run_ts=None, calendar_end=None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Silver demand, then the calendar, then the half-hourly fact stored by overwrite."""
@@ -76,7 +74,7 @@ def build_fct_demand_halfhourly(
 
 
 def build_agg_daily_carbon(
-    spark: SparkSession, data_dir: str, run_ts=None, calendar_end=DEFAULT_CALENDAR_END,
+    spark: SparkSession, data_dir: str, run_ts=None, calendar_end=None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Silver carbon, then the calendar, then the daily rollup stored by overwrite."""
@@ -86,12 +84,6 @@ def build_agg_daily_carbon(
     return _store_agg(spark, wh, calendar)
 
 
-def daily_carbon_statistics(spark: SparkSession, data_dir: str, calendar_end=DEFAULT_CALENDAR_END) -> DataFrame:
+def daily_carbon_statistics(spark: SparkSession, data_dir: str, calendar_end=None) -> DataFrame:
     """The daily carbon rollup as one lazy plan from the raw readings, nothing stored."""
     return Inputs(spark, data_dir, calendar_end=calendar_end).agg_daily_carbon
-
-
-__all__ = [
-    "bronze_demand", "bronze_carbon", "build_silver_demand", "build_silver_carbon", "build_dim_date",
-    "build_fct_demand_halfhourly", "build_agg_daily_carbon", "daily_carbon_statistics", "silver",
-]

@@ -10,21 +10,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlake.functions.dates import utc_now
 from gridlake.plans import analytics as A
 from gridlake.plans import reports as R
-from gridlake.plans.gold import fct_demand_halfhourly
-from gridlake.plans.warehouse import DEFAULT_CALENDAR_END, Inputs, Warehouse
+from gridlake.plans.warehouse import Inputs, Warehouse
 from gridlake.operators.joins import join_calendar
+from gridlake.session import new_workspace
+from gridlake.sources.storage import materialize_table
 
-# Day shown by the demand-for-day report unless another is asked for.
-DEFAULT_REPORT_DAY = "2024-01-15"
-# Moment and age limit the stale-zone report uses unless told otherwise.
-DEFAULT_AS_OF = "2024-04-16T00:00:00Z"
+# Age at which the stale-zone report lists a zone unless told otherwise.
 DEFAULT_MAX_AGE = dt.timedelta(days=2)
 
 
-def _inputs(spark, data_dir, warehouse=None, calendar_end=DEFAULT_CALENDAR_END) -> Inputs:
+def _inputs(spark, data_dir, warehouse=None, calendar_end=None) -> Inputs:
     return Inputs(spark, data_dir, calendar_end=calendar_end, warehouse=warehouse)
 
 
@@ -57,8 +57,9 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.period_labels(_inputs(spark, data_dir).table("demand_records"))
 
 
-def demand_for_day(spark: SparkSession, data_dir: str, day=DEFAULT_REPORT_DAY, warehouse: Warehouse | None = None) -> DataFrame:
-    return R.demand_for_day(_inputs(spark, data_dir, warehouse).fct, day)
+def demand_for_day(spark: SparkSession, data_dir: str, day=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """National demand per half-hour of ``day``, by default yesterday (UTC)."""
+    return R.demand_for_day(_inputs(spark, data_dir, warehouse).fct, day or utc_now().date() - dt.timedelta(days=1))
 
 
 def freshness_by_zone(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -67,11 +68,11 @@ def freshness_by_zone(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def stale_zones(
-    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, max_age: dt.timedelta = DEFAULT_MAX_AGE,
+    spark: SparkSession, data_dir: str, as_of=None, max_age: dt.timedelta = DEFAULT_MAX_AGE,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    return R.stale_zones(i.table("grid_zones"), R.freshness_by_zone(i.silver_demand_keys, i.silver_carbon_keys), as_of, max_age)
+    return R.stale_zones(i.table("grid_zones"), R.freshness_by_zone(i.silver_demand_keys, i.silver_carbon_keys), as_of or utc_now(), max_age)
 
 
 def zone_coverage_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -88,9 +89,7 @@ def daily_demand_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def monthly_carbon_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
-    from pyspark.sql import functions as F
-
-    in_calendar = join_calendar(i.silver_carbon, i.calendar.df, F.to_date("from_ts"), i.calendar.n_days)
+    in_calendar = join_calendar(i.silver_carbon, i.calendar.df, F.to_date("from_ts"))
     return A.monthly_carbon_rollup(in_calendar)
 
 
@@ -161,8 +160,6 @@ def carbon_forecast_calibration(spark: SparkSession, data_dir: str, warehouse: W
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str, k: float = 4.0, warehouse: Warehouse | None = None) -> DataFrame:
     """Per zone, robust mean and spread of demand after repeatedly trimming values beyond k deviations."""
-    from pyspark.sql import functions as F
-
     fct = _inputs(spark, data_dir, warehouse).fct
     return A.iterative_outlier_trim(spark, fct.where(F.col("nd").isNotNull()).select("zone_id", "nd"), k)
 
@@ -179,9 +176,6 @@ def approx_distinct_landed_keys(spark: SparkSession, data_dir: str) -> DataFrame
     return A.approx_distinct_landed_keys(_inputs(spark, data_dir).table("demand_records"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["fct_demand_halfhourly"]
-
-
 def kmeans_daily_profiles(spark: SparkSession, data_dir: str, k: int = 4, warehouse: Warehouse | None = None) -> DataFrame:
     """Cluster complete zone-days (after gap filling) by their normalised 48-period demand shape."""
     from gridlake.plans import modelling
@@ -194,4 +188,6 @@ def next_day_demand_forecast(spark: SparkSession, data_dir: str, warehouse: Ware
     from gridlake.plans import modelling
 
     i = _inputs(spark, data_dir, warehouse)
-    return modelling.next_day_forecast(i.fct, i.table("grid_zones"))
+    history = i.fct.select("zone_id", "settlement_date", "settlement_period", "nd")
+    history = materialize_table(spark, history, new_workspace(spark, "forecast_history"))
+    return modelling.next_day_forecast(history, i.table("grid_zones"))

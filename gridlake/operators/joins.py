@@ -1,38 +1,20 @@
-"""Joins to the calendar dimension."""
+"""Joins to the calendar dimension, which is small enough for Spark to broadcast by itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A calendar of this many days (about 550 years, under 10 MB) is broadcast;
-# a larger one is joined by shuffle, where adaptive execution may still
-# broadcast it once its real size is known.
-MAX_BROADCAST_DAYS = 200_000
 
-
-def _calendar_side(dim: DataFrame, n_days: int | None) -> DataFrame:
-    if n_days is not None and n_days <= MAX_BROADCAST_DAYS:
-        return F.broadcast(dim)
-    return dim
-
-
-def join_calendar(
-    df: DataFrame, dim: DataFrame, day: Column, n_days: int | None = None, columns=("date_key",)
-) -> DataFrame:
+def join_calendar(df: DataFrame, dim: DataFrame, day: Column, columns=("date_key",)) -> DataFrame:
     """Many-to-one inner join of ``df`` to the calendar on ``day`` (a date expression).
 
-    Rows whose day is not in the calendar are dropped. ``n_days`` is the
-    calendar's known row count; when it is within the broadcast bound the
-    calendar is broadcast and ``df`` is not shuffled.
+    Rows whose day is not in the calendar are dropped.
     """
-    cal = _calendar_side(
-        dim.select(F.col("full_date").alias("_cal_date"), *[F.col(c) for c in columns]), n_days
-    )
+    cal = dim.select(F.col("full_date").alias("_cal_date"), *[F.col(c) for c in columns])
     return df.join(cal, day == F.col("_cal_date"), "inner").drop("_cal_date")
 
 
-def outside_calendar(df: DataFrame, dim: DataFrame, day: Column, n_days: int | None = None) -> DataFrame:
+def outside_calendar(df: DataFrame, dim: DataFrame, day: Column) -> DataFrame:
     """Rows of ``df`` whose day has no calendar row (what ``join_calendar`` drops)."""
-    cal = _calendar_side(dim.select(F.col("full_date").alias("_cal_date")), n_days)
-    return df.join(cal, day == F.col("_cal_date"), "left_anti")
+    return df.join(dim.select(F.col("full_date").alias("_cal_date")), day == F.col("_cal_date"), "left_anti")

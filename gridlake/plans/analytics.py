@@ -335,19 +335,20 @@ def iterative_outlier_trim(spark, values: DataFrame, k: float = 4.0, state_dir:
     ``values`` has columns (zone_id, nd) with non-null nd. Output: zone_id,
     mean_nd, sd_nd, n_kept, n_removed, rounds.
     """
+    import itertools
     import uuid
 
     from gridlake.session import new_workspace
 
     state_dir = state_dir or new_workspace(spark, "outlier_trim")
-    rounds_written = iter(range(1_000_000_000))
+    rounds_written = itertools.count()
 
     def keep(df: DataFrame) -> DataFrame:
         path = f"{state_dir}/round-{next(rounds_written)}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    values = values.select("zone_id", F.col("nd").cast("double").alias("v"))
+    values = keep(values.select("zone_id", F.col("nd").cast("double").alias("v")))  # derived once, read each round
     stats = values.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_total"), F.count(F.lit(1)).alias("n"),
         F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd"),

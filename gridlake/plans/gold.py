@@ -32,10 +32,6 @@ class Calendar:
     start: object
     end: object
 
-    @property
-    def n_days(self) -> int:
-        return max((D.as_date(self.end) - D.as_date(self.start)).days + 1, 0)
-
 
 def dim_date(spark: SparkSession, start=CALENDAR_START, end=None) -> Calendar:
     """One row per day from ``start`` to ``end`` (default: today, UTC), both included."""
@@ -58,13 +54,13 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=None) -> Calendar:
 
 def fct_demand_halfhourly(silver_demand: DataFrame, calendar: Calendar) -> DataFrame:
     """Silver demand with its calendar key; rows dated outside the calendar are dropped."""
-    joined = join_calendar(silver_demand, calendar.df, F.col("settlement_date"), calendar.n_days)
+    joined = join_calendar(silver_demand, calendar.df, F.col("settlement_date"))
     return joined.select(*FCT_COLUMNS)
 
 
 def silver_outside_calendar(silver_demand: DataFrame, calendar: Calendar) -> DataFrame:
     """Silver demand rows the fact table loses because their date is not a calendar day."""
-    return outside_calendar(silver_demand, calendar.df, F.col("settlement_date"), calendar.n_days)
+    return outside_calendar(silver_demand, calendar.df, F.col("settlement_date"))
 
 
 def agg_daily_carbon(silver_carbon: DataFrame, calendar: Calendar) -> DataFrame:
@@ -76,7 +72,7 @@ def agg_daily_carbon(silver_carbon: DataFrame, calendar: Calendar) -> DataFrame:
     shuffle, so a busy zone does not gather its readings in one task.
     """
     joined = join_calendar(
-        silver_carbon, calendar.df, F.to_date(F.col("from_ts")), calendar.n_days,
+        silver_carbon, calendar.df, F.to_date(F.col("from_ts")),
         columns=("date_key", "full_date"),
     )
     f, a = F.col("forecast_gco2_per_kwh"), F.col("actual_gco2_per_kwh")

@@ -7,8 +7,6 @@ inputs by the zone's typical demand.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,50 +59,52 @@ def cluster_daily_profiles(filled: DataFrame, k: int = 4, seed: int = 7) -> Data
     return joined.select("zone_id", "settlement_date", "cluster", dist.alias("distance"))
 
 
-def forecast_features(fct: DataFrame, zones: DataFrame) -> DataFrame:
+def forecast_features(history: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone, day and period: demand and its lags (same period 1 and 7 days before), scaled by zone size."""
     size = zones.select("zone_id", F.col("typical_demand_mw").alias("size")).where(F.col("size") > 0)
-    base = fct.where(F.col("nd").isNotNull()).select("zone_id", "settlement_date", "settlement_period", "nd")
-    lag1 = base.select("zone_id", F.date_add("settlement_date", 1).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag1"))
-    lag7 = base.select("zone_id", F.date_add("settlement_date", 7).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag7"))
+    lag1 = history.select("zone_id", F.date_add("settlement_date", 1).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag1"))
+    lag7 = history.select("zone_id", F.date_add("settlement_date", 7).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag7"))
     key = ["zone_id", "settlement_date", "settlement_period"]
-    rows = base.join(lag1, key).join(lag7, key).join(size, "zone_id")
-    return rows.select(
+    return history.join(lag1, key).join(lag7, key).join(size, "zone_id").select(
         *key, (F.col("nd") / F.col("size")).alias("y"),
         (F.col("lag1") / F.col("size")).alias("lag1"), (F.col("lag7") / F.col("size")).alias("lag7"),
         D.is_weekend(F.col("settlement_date")).cast("double").alias("weekend"),
-        F.col("settlement_period").cast("double").alias("period"), "size",
     )
 
 
-def next_day_forecast(fct: DataFrame, zones: DataFrame) -> DataFrame:
-    """Forecast each zone's half-hourly demand for the day after its latest settlement date.
+def next_day_forecast(history: DataFrame, zones: DataFrame) -> DataFrame:
+    """Forecast each zone's 48 half-hours of demand for the day after its latest settlement date.
 
     A linear model on the previous day's and previous week's demand at the same
     half-hour and a weekend flag, fitted on all zones' history scaled by zone
-    size. Output: zone_id, forecast_date, settlement_period, forecast_nd.
+    size. A half-hour that the last day lacks takes its latest earlier value, and
+    one the zone never had takes the mean of the others. ``history`` has zone_id,
+    settlement_date, settlement_period and nd; it is read several times, so pass
+    a stored table. Output: zone_id, forecast_date, settlement_period, forecast_nd.
     """
-    train = forecast_features(fct, zones)
+    history = history.where(F.col("nd").isNotNull()).select("zone_id", "settlement_date", "settlement_period", "nd")
     assembler = VectorAssembler(inputCols=["lag1", "lag7", "weekend"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=1e-6).fit(assembler.transform(train))
+    train = assembler.transform(forecast_features(history, zones))
+    model = LinearRegression(featuresCol="features", labelCol="y", regParam=1e-6).fit(train)
     size = zones.select("zone_id", F.col("typical_demand_mw").alias("size")).where(F.col("size") > 0)
-    latest = fct.groupBy("zone_id").agg(F.max("settlement_date").alias("last_day"))
-    base = fct.where(F.col("nd").isNotNull()).select("zone_id", "settlement_date", "settlement_period", "nd")
-    day1 = base.join(latest, (base.zone_id == latest.zone_id) & (base.settlement_date == latest.last_day), "inner").select(
-        base.zone_id, "settlement_period", F.date_add("last_day", 1).alias("forecast_date"), F.col("nd").alias("lag1")
+    latest = history.groupBy("zone_id", "settlement_period").agg(
+        F.max(F.struct("settlement_date", "nd")).alias("latest")
+    ).select("zone_id", "settlement_period", F.col("latest.nd").alias("lag1"))
+    days = history.groupBy("zone_id").agg(F.date_add(F.max("settlement_date"), 1).alias("forecast_date"))
+    slots = days.select("*", F.explode(F.sequence(F.lit(1), F.lit(48))).alias("settlement_period"))
+    means = latest.groupBy("zone_id").agg(F.avg("lag1").alias("mean"))
+    lag7 = history.select("zone_id", F.date_add("settlement_date", 7).alias("forecast_date"), "settlement_period", F.col("nd").alias("lag7"))
+    rows = (
+        slots.join(latest, ["zone_id", "settlement_period"], "left").join(means, "zone_id")
+        .join(lag7, ["zone_id", "forecast_date", "settlement_period"], "left").join(size, "zone_id")
+        .withColumn("lag1", F.coalesce("lag1", "mean"))
     )
-    lag7 = base.select("zone_id", F.date_add("settlement_date", 7).alias("forecast_date"), "settlement_period", F.col("nd").alias("lag7"))
-    rows = day1.join(lag7, ["zone_id", "forecast_date", "settlement_period"], "left").join(size, "zone_id")
     feats = rows.select(
         "zone_id", "forecast_date", "settlement_period", "size",
         (F.col("lag1") / F.col("size")).alias("lag1"),
         (F.coalesce("lag7", "lag1") / F.col("size")).alias("lag7"),
         D.is_weekend(F.col("forecast_date")).cast("double").alias("weekend"),
     )
-    predicted = model.transform(assembler.transform(feats))
-    return predicted.select(
+    return model.transform(assembler.transform(feats)).select(
         "zone_id", "forecast_date", "settlement_period", (F.col("prediction") * F.col("size")).alias("forecast_nd")
     )
-
-
-__all__ = ["cluster_daily_profiles", "next_day_forecast", "dt"]

@@ -1,10 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the main queries return.
 
 The statements in ``sql/`` read the input tables by name. Shared relations
-(typed demand, both silver tables, the calendar, the fact and the daily
-rollup) are prepended as common table expressions, so each report file holds
+(typed demand, both silver tables, the fact and the daily rollup) are prepended as common table expressions, so each report file holds
 only its own logic. They serve as an independent statement of each query's
-result for tests.
+result for tests. Some also read the calendar as a table named ``dim_date``.
 """
 
 from __future__ import annotations
@@ -13,14 +12,13 @@ from importlib import resources
 
 # Shared relations in dependency order.
 BASE_RELATIONS = [
-    "valid_demand", "silver_demand", "silver_carbon", "dim_date", "fct_demand_halfhourly", "agg_daily_carbon",
+    "valid_demand", "silver_demand", "silver_carbon", "fct_demand_halfhourly", "agg_daily_carbon",
 ]
 
 # Query name -> statement file, where the two differ.
 QUERY_FILES = {
     "build_silver_demand": "silver_demand",
     "build_silver_carbon": "silver_carbon",
-    "build_dim_date": "dim_date",
     "build_fct_demand_halfhourly": "fct_demand_halfhourly",
     "build_agg_daily_carbon": "agg_daily_carbon",
     # A stream ends at the batch result, so it shares the batch statement.
@@ -53,3 +51,8 @@ def oracle_sql(name: str) -> str:
         ctes.append(f"{base} as (\n{statement(base)}\n)")
     body = f"select * from (\n{statement(body_name)}\n)"
     return ("with " + ",\n".join(ctes) + "\n" if ctes else "") + body
+
+
+def needs_calendar(name: str) -> bool:
+    """Whether the statement reads ``dim_date``."""
+    return "dim_date" in oracle_sql(name)

@@ -50,12 +50,12 @@ QUARANTINE_REASONS = ["null_date", "bad_date", "null_period", "bad_period", "per
 
 def silver_demand_table(path: str) -> KeyedTable:
     schema = T.StructType(SILVER_DEMAND.fields + [T.StructField(LANDING_DATE, T.DateType())])
-    return KeyedTable(path, schema, tuple(DEMAND_KEY), "settlement_month", month_partition("settlement_date"))
+    return KeyedTable(path, schema, tuple(DEMAND_KEY), month_partition("settlement_date"))
 
 
 def silver_carbon_table(path: str) -> KeyedTable:
     schema = T.StructType(SILVER_CARBON.fields + [T.StructField(LANDING_DATE, T.DateType())])
-    return KeyedTable(path, schema, tuple(CARBON_KEY), "interval_month", month_partition("from_ts"))
+    return KeyedTable(path, schema, tuple(CARBON_KEY), month_partition("from_ts"))
 
 
 # ---------------------------------------------------------------- bronze
@@ -213,10 +213,3 @@ def public_columns(df: DataFrame, kind: str) -> DataFrame:
     """A silver table's published columns (without the landing day)."""
     cols = SILVER_DEMAND_COLUMNS if kind == "demand" else SILVER_CARBON_COLUMNS
     return df.select(*cols)
-
-
-__all__ = [
-    "DEMAND_FIELDS", "scan_raw", "bronze_demand", "bronze_carbon", "conform_demand",
-    "quarantine_demand", "dedup_demand", "silver_demand", "parse_carbon", "with_reject_reason", "silver_carbon",
-    "silver_demand_table", "silver_carbon_table", "public_columns",
-]

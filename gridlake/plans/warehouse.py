@@ -10,7 +10,9 @@ A warehouse is one folder::
     quality/quality_report, quality/run_log
     logs/payload_status             one row per fetched payload
 
-Silver is merged by key; gold is rebuilt in full by overwrite.
+Silver is merged by key; gold is rebuilt in full. Every table is stored as
+``gridlake.sources.storage`` describes, and readers see whole versions only. The
+calendar ends today unless a job is told otherwise.
 """
 
 from __future__ import annotations
@@ -22,14 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlake.operators.joins import join_calendar
 from gridlake.plans import gold, silver
-from gridlake.schemas import CALENDAR_START, CARBON_RAW, DEMAND_RAW
+from gridlake.schemas import CALENDAR_START, DEMAND_RAW
 from gridlake.sources import storage
 from gridlake.sources.tables import read_table
 
-# Last day of the calendar that jobs build unless told otherwise.
-DEFAULT_CALENDAR_END = "2024-12-31"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -77,27 +77,28 @@ class Warehouse:
 # ---------------------------------------------------------------- silver steps
 
 
-QUARANTINE_SCHEMA = T.StructType(
-    DEMAND_RAW.fields + [T.StructField("reason", T.StringType()), T.StructField("landing_month", T.IntegerType())]
-)
+QUARANTINE_SCHEMA = T.StructType(DEMAND_RAW.fields + [T.StructField("reason", T.StringType())])
 
 
-def write_quarantine(bronze: DataFrame, wh: Warehouse) -> None:
-    """Store the demand rows silver cannot take, replacing what was stored for their landing days.
+def write_quarantine(bronze: DataFrame, wh: Warehouse, partial: bool = False) -> None:
+    """Store the demand rows silver cannot take, beside silver and partitioned by landing month.
 
-    The table is small, so it is partitioned by landing month rather than day,
-    which keeps it to a few files; a rerun replaces whole landing days inside
-    the months it touches.
+    ``bronze`` holds whole landings: what was stored for its zone-days is
+    replaced, so a corrected landing leaves nothing behind. With ``partial`` it
+    holds any part of the landings, as a micro-batch does: its rejects are added,
+    and those stored already (after a replay) are not doubled.
     """
-    rows = silver.quarantine_demand(bronze).withColumn(
-        "landing_month", (F.year("target_date") * 100 + F.month("target_date")).cast("int")
+    rows = silver.quarantine_demand(bronze)
+    group = [f.name for f in QUARANTINE_SCHEMA.fields] if partial else ["zone_id", "target_date"]
+    storage.replace_groups(
+        bronze.sparkSession, wh.quarantine_demand, QUARANTINE_SCHEMA, rows, group,
+        storage.month_partition("target_date")(), None if partial else bronze.select(*group),
     )
-    storage.replace_groups(bronze.sparkSession, wh.quarantine_demand, QUARANTINE_SCHEMA, rows, ["target_date"], "landing_month")
 
 
 def merge_silver_demand(spark: SparkSession, wh: Warehouse, bronze: DataFrame, keep: str = "source") -> None:
     """Quarantine rejects, then merge the deduplicated demand into stored silver."""
-    write_quarantine(bronze, wh)
+    write_quarantine(bronze, wh, partial=keep == "rank")
     source = silver.silver_demand(bronze)
     storage.merge_upsert(spark, wh.silver_demand, source, keep=keep, order=silver.DEMAND_ORDER)
 
@@ -116,27 +117,27 @@ def read_silver_carbon(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine_demand).select(
-        *[f"`{f.name}`" for f in QUARANTINE_SCHEMA.fields[:-1]]
-    )
+    return storage.read(spark, wh.quarantine_demand, QUARANTINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- gold steps
 
 
-def write_gold(spark: SparkSession, df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+def write_gold(spark: SparkSession, df: DataFrame, wh: Warehouse, name: str, partition_value=None) -> DataFrame:
     """Overwrite a gold table in full and return the stored rows."""
-    return storage.materialize_table(spark, df, wh.gold(name))
+    return storage.materialize_table(spark, df, wh.gold(name), partition_value)
 
 
-def build_dim_date(spark: SparkSession, wh: Warehouse, start=CALENDAR_START, end=DEFAULT_CALENDAR_END) -> gold.Calendar:
+def build_dim_date(spark: SparkSession, wh: Warehouse, start=CALENDAR_START, end=None) -> gold.Calendar:
     cal = gold.dim_date(spark, start, end)
     stored = write_gold(spark, cal.df, wh, "dim_date")
     return gold.Calendar(stored, cal.start, cal.end)
 
 
 def build_fct(spark: SparkSession, wh: Warehouse, calendar: gold.Calendar) -> DataFrame:
-    return write_gold(spark, gold.fct_demand_halfhourly(read_silver_demand(spark, wh), calendar), wh, "fct_demand_halfhourly")
+    """The stored fact, in files by settlement month, whose date ranges let a scan skip other months."""
+    fact = gold.fct_demand_halfhourly(read_silver_demand(spark, wh), calendar)
+    return write_gold(spark, fact, wh, "fct_demand_halfhourly", storage.month_partition("settlement_date")())
 
 
 def build_agg_daily_carbon(spark: SparkSession, wh: Warehouse, calendar: gold.Calendar) -> DataFrame:
@@ -160,7 +161,7 @@ class Inputs:
         data_dir: str,
         run_ts=None,
         calendar_start=CALENDAR_START,
-        calendar_end=DEFAULT_CALENDAR_END,
+        calendar_end=None,
         warehouse: Warehouse | None = None,
     ):
         self.spark = spark
@@ -218,9 +219,7 @@ class Inputs:
         if self.warehouse:
             return self.fct.select("zone_id", "settlement_date")
         keys = self.silver_demand_keys.select("zone_id", "settlement_date")
-        from gridlake.operators.joins import join_calendar
-
-        return join_calendar(keys, self.calendar.df, F.col("settlement_date"), self.calendar.n_days).select(
+        return join_calendar(keys, self.calendar.df, F.col("settlement_date")).select(
             "zone_id", "settlement_date"
         )
 
@@ -229,10 +228,8 @@ class Inputs:
         """(zone_id, date_key, full_date) of every daily carbon row: zone-days with a reading in the calendar."""
         if self.warehouse:
             return self.agg_daily_carbon.select("zone_id", "date_key", "full_date")
-        from gridlake.operators.joins import join_calendar
-
         keys = self.silver_carbon_keys.select("zone_id", F.to_date("from_ts").alias("_day")).distinct()
-        return join_calendar(keys, self.calendar.df, F.col("_day"), self.calendar.n_days, columns=("date_key", "full_date")).select(
+        return join_calendar(keys, self.calendar.df, F.col("_day"), columns=("date_key", "full_date")).select(
             "zone_id", "date_key", "full_date"
         )
 
@@ -243,27 +240,16 @@ class Inputs:
     @cached_property
     def fct(self) -> DataFrame:
         if self.warehouse:
-            return self.spark.read.parquet(self.warehouse.gold("fct_demand_halfhourly"))
+            return storage.read(self.spark, self.warehouse.gold("fct_demand_halfhourly"))
         return gold.fct_demand_halfhourly(self.silver_demand, self.calendar)
 
     @cached_property
     def agg_daily_carbon(self) -> DataFrame:
         if self.warehouse:
-            return self.spark.read.parquet(self.warehouse.gold("agg_daily_carbon"))
+            return storage.read(self.spark, self.warehouse.gold("agg_daily_carbon"))
         return gold.agg_daily_carbon(self.silver_carbon, self.calendar)
 
     @cached_property
     def fct_with_calendar(self) -> DataFrame:
-        """Fact rows with the calendar's attributes, joined on ``date_key``.
-
-        The calendar is broadcast when its known size allows (see ``join_calendar``).
-        """
-        from gridlake.operators.joins import MAX_BROADCAST_DAYS
-
-        cal = self.calendar.df.drop("full_date")
-        if self.calendar.n_days <= MAX_BROADCAST_DAYS:
-            cal = F.broadcast(cal)
-        return self.fct.join(cal, "date_key")
-
-
-__all__ = ["Warehouse", "Inputs", "DEFAULT_CALENDAR_END", "CARBON_RAW"]
+        """Fact rows with the calendar's attributes, joined on ``date_key``."""
+        return self.fct.join(self.calendar.df.drop("full_date"), "date_key")

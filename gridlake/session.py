@@ -1,33 +1,25 @@
 """Session helpers: where jobs keep the tables they write.
 
 Stored tables, staging copies and stream checkpoints live under the shared folder
-the cluster names in ``spark.checkpoint.dir``. Only a local-mode session without
-that setting gets a fresh private folder, so tests and one-off runs work too.
+the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only in local mode."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="gridlake-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:

@@ -1,31 +1,37 @@
-"""Stored tables on plain Parquet: keyed merge (upsert), schema sync, views and overwrites.
-
-A keyed table is a Parquet folder partitioned by a column derived from its key
-(for example the month of the settlement date), so a key never moves between
-partitions. A merge rewrites only the partitions its source touches, with
-dynamic partition overwrite: the new files are written to a staging area and
-swapped in when the job commits, so a failed task or a lost executor leaves the
-stored partitions as they were. The swap itself is not atomic across
-partitions, and a table assumes a single writer at a time.
+"""Stored tables on plain Parquet: keyed merge (upsert), schema sync, group replacement and overwrites.
+
+A stored table is a folder of immutable data folders and small numbered version
+files::
+
+    <table>/data/<id>/<partition>/part-*.parquet
+    <table>/versions/00000012.json      schema, and the data folder of each partition
+
+Every change first writes the partitions it touches into new data folders and
+then publishes them with one rename of a version file. Readers follow the last
+version file, so they never see a change half done, and a job that stops at any
+point leaves the table as it was; doing it again gives the same table. Replaced
+data folders stay for readers that still use them, until the folder's owner
+expires them. A table assumes a single writer at a time.
+
+A folder that holds plain partition folders and no version file yet is read as a
+table of an unknown older schema.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from gridlake.operators.dedup import latest_by_key
 
-# Distinct partition values of one merge source are brought to the driver to
-# prune the target scan; they count months or days, never rows.
-MAX_TOUCHED_PARTITIONS = 100_000
+PARTITION = "_partition"
 
 
 class MergeRejected(ValueError):
@@ -39,15 +45,20 @@ class KeyedTable:
     path: str
     schema: T.StructType
     key: tuple[str, ...]
-    partition_column: str
     partition_value: Callable[[], Column]
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def with_partition(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.partition_column, self.partition_value())
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table: its schema and each partition's data folder, relative to the table."""
+
+    number: int
+    schema: T.StructType | None
+    partitions: dict[str, str]
 
 
 def month_partition(column: str) -> Callable[[], Column]:
@@ -55,39 +66,91 @@ def month_partition(column: str) -> Callable[[], Column]:
     return lambda: (F.year(column) * 100 + F.month(column)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# ---------------------------------------------------------------- folders and versions
+
+
+def _path(spark: SparkSession, path: str):
+    """(file system, path) in Hadoop's terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
 
+def _partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    return {n.split("=", 1)[1]: n for n in _names(spark, path) if "=" in n}
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created in the same run (staging areas only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+def current(spark: SparkSession, path: str) -> Version | None:
+    """The last published version of the table at ``path``, or None when nothing is stored there."""
+    numbers = [n for n in _names(spark, f"{path}/versions") if n.endswith(".json") and not n.startswith((".", "_"))]
+    if numbers:
+        text = spark.read.text(f"{path}/versions/{numbers[-1]}", wholetext=True).first()[0]
+        content = json.loads(text)
+        return Version(int(numbers[-1][:-5]), T.StructType.fromJson(content["schema"]), content["partitions"])
+    plain = _partition_folders(spark, path)
+    return Version(0, None, plain) if plain else None
+
+
+def publish(spark: SparkSession, path: str, schema: T.StructType, partitions: dict[str, str]) -> None:
+    """Make these data folders the table's content, at once, by renaming a version file into place."""
+    before = current(spark, path)
+    name = f"{(before.number if before else 0) + 1:08d}.json"
+    content = json.dumps({"schema": json.loads(schema.json()), "partitions": partitions})
+    fs, draft = _path(spark, f"{path}/versions/_{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(content.encode()))
+    out.close()
+    if not fs.rename(draft, _path(spark, f"{path}/versions/{name}")[1]):
+        raise OSError(f"could not publish {name} of {path}")
+
+
+def write_partitions(df: DataFrame, path: str, value: Column | None = None) -> dict[str, str]:
+    """Write ``df`` into a new data folder of the table, unpublished; returns each partition's folder.
+
+    Rows are gathered by partition first, so a partition gets few files however
+    many tasks made its rows; large partitions are still split.
+    """
+    folder = f"data/{uuid.uuid4().hex}"
+    if value is None:
+        df.write.parquet(f"{path}/{folder}")
+        return {"all": folder}
+    df.withColumn(PARTITION, value).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{path}/{folder}")
+    return {k: f"{folder}/{n}" for k, n in _partition_folders(df.sparkSession, f"{path}/{folder}").items()}
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the table's current version, all or those of some partitions, under ``schema`` (default: as stored)."""
+    version = current(spark, path)
+    if version is None and schema is None:
+        raise FileNotFoundError(f"no table at {path}")
+    held = version.partitions if version else {}
+    folders = [f"{path}/{f}" for k, f in held.items() if partitions is None or k in partitions]
+    schema = schema or version.schema
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).select(*_quoted([f.name for f in schema.fields]))
 
 
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{n}`" for n in names]
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of the files stored at ``path``, or None when nothing is stored there."""
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+def read_table(spark: SparkSession, table: KeyedTable, partitions: Sequence[str] | None = None) -> DataFrame:
+    """The stored rows under the table's current schema, columns in order."""
+    return read(spark, table.path, table.schema, partitions)
 
 
-def read_table(spark: SparkSession, table: KeyedTable, with_partition: bool = False) -> DataFrame:
-    """The stored rows under the table's current schema, columns in order."""
-    schema = T.StructType(
-        table.schema.fields + [T.StructField(table.partition_column, T.IntegerType())]
-    )
-    df = spark.read.schema(schema).parquet(table.path)
-    cols = table.columns + ([table.partition_column] if with_partition else [])
-    return df.select(*_quoted(cols))
+# ---------------------------------------------------------------- schema sync
 
 
 def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -102,68 +165,29 @@ def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _write_partitions(df: DataFrame, table: KeyedTable) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(table.partition_column)
-        .parquet(table.path)
-    )
-
-
 def sync_stored_schema(spark: SparkSession, table: KeyedTable) -> bool:
-    """Rewrite every stored partition under the current schema if the stored one differs.
+    """Rewrite every stored partition under the current schema if the published one differs.
 
     New columns are null in old rows, removed ones are dropped and kept ones are
-    cast. Returns True when a rewrite happened.
+    cast. Without a published schema each partition is read by its own files'.
+    Returns True when a rewrite happened.
     """
-    stored = stored_schema(spark, table.path)
-    if stored is None:
+    version = current(spark, table.path)
+    if version is None:
         return False
-    data_fields = [f for f in stored.fields if f.name != table.partition_column]
-    current = [(f.name, f.dataType) for f in table.schema.fields]
-    if [(f.name, f.dataType) for f in data_fields] == current:
+    same = lambda s: [(f.name, f.dataType) for f in s.fields]
+    if version.schema is not None and same(version.schema) == same(table.schema):
         return False
-    old = spark.read.parquet(table.path)
-    rewritten = sync_schema(old, table.schema)
-    _write_partitions(table.with_partition(rewritten), table)
+    folders = [f"{table.path}/{f}" for f in version.partitions.values()]
+    if version.schema is not None:
+        old = sync_schema(spark.read.schema(version.schema).parquet(*folders), table.schema)
+    else:
+        old = reduce(DataFrame.unionByName, [sync_schema(spark.read.parquet(f), table.schema) for f in folders])
+    publish(spark, table.path, table.schema, write_partitions(old, table.path, table.partition_value()))
     return True
 
 
-def _stage(spark: SparkSession, df: DataFrame, table: KeyedTable) -> str:
-    """Write a merge source once to a staging folder beside the table, laid out like the table.
-
-    Staging cuts the source's lineage: validation and the merge read the staged
-    files, so neither recomputes the source nor depends on cached blocks. A
-    first merge moves the staged folder into place instead of copying it.
-    """
-    path = f"{table.path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    staged = table.with_partition(df.select(*_quoted(table.columns)))
-    staged.write.partitionBy(table.partition_column).parquet(path)
-    return path
-
-
-def _read_staged(spark: SparkSession, table: KeyedTable, path: str) -> DataFrame:
-    return read_table(spark, KeyedTable(path, table.schema, table.key, table.partition_column, table.partition_value), with_partition=True)
-
-
-def _staged_partitions(staged: DataFrame, table: KeyedTable) -> list[int]:
-    """Partition values present in the staged files, read from their paths (no Spark job)."""
-    pattern = re.compile(rf"/{re.escape(table.partition_column)}=(-?\d+)/")
-    values = sorted({int(m.group(1)) for f in staged.inputFiles() if (m := pattern.search(f))})
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"merge source touches {len(values)} partitions")
-    return values
-
-
-def _move(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+# ---------------------------------------------------------------- changes
 
 
 def check_keys(df: DataFrame, key: Sequence[str]) -> int:
@@ -194,55 +218,29 @@ def merge_upsert(
     descending, null lowest, as in ``latest_by_key``).
 
     The first merge creates the table. A source with null or repeated keys is
-    rejected with ``MergeRejected`` before anything is written. A stored schema
-    that differs from the current one is synced first, rewriting every partition.
+    rejected with ``MergeRejected`` before anything is published. A stored schema
+    that differs from the current one is synced first. The source is written
+    once; partitions that the table doesn't have yet take those files as they are.
     """
-    staging = _stage(spark, source, table)
-    try:
-        staged = _read_staged(spark, table, staging)
-        if check_keys(staged, table.key):
-            raise MergeRejected(f"merge source for {table.path} has null or repeated keys")
-        sync_stored_schema(spark, table)
-        if not path_exists(spark, table.path):
-            _move(spark, staging, table.path)
-            return
-        if stored_schema(spark, table.path) is None:
-            _write_partitions(staged, table)
-            return
-        touched = _staged_partitions(staged, table)
-        if not touched:
-            return
-        target = read_table(spark, table, with_partition=True).where(
-            F.col(table.partition_column).isin(touched)
-        )
+    if keep not in ("source", "rank") or (keep == "rank" and not order):
+        raise ValueError("keep is 'source', or 'rank' with an order")
+    new = write_partitions(source.select(*_quoted(table.columns)), table.path, table.partition_value())
+    if not new:
+        return
+    staged = lambda folders: spark.read.schema(table.schema).parquet(*[f"{table.path}/{f}" for f in folders])
+    if check_keys(staged(new.values()), table.key):
+        raise MergeRejected(f"merge source for {table.path} has null or repeated keys")
+    sync_stored_schema(spark, table)
+    version = current(spark, table.path)
+    held = version.partitions if version else {}
+    if shared := [k for k in new if k in held]:
+        target, fresh = read_table(spark, table, shared), staged([new[k] for k in shared])
         if keep == "source":
-            kept = target.join(staged.select(*table.key), list(table.key), "left_anti")
-            merged = kept.unionByName(staged)
-        elif keep == "rank":
-            if not order:
-                raise ValueError("keep='rank' needs an order")
-            merged = latest_by_key(
-                target.unionByName(staged), table.key, order,
-                [*table.columns, table.partition_column],
-            )
+            merged = target.join(fresh.select(*table.key), list(table.key), "left_anti").unionByName(fresh)
         else:
-            raise ValueError(f"unknown keep policy {keep!r}")
-        _write_partitions(merged, table)
-    finally:
-        if path_exists(spark, staging):
-            delete_path(spark, staging)
-
-
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def materialize_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table stored at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*_quoted(df.columns))
+            merged = latest_by_key(target.unionByName(fresh), table.key, order, table.columns)
+        new |= write_partitions(merged.select(*_quoted(table.columns)), table.path, table.partition_value())
+    publish(spark, table.path, table.schema, held | new)
 
 
 def replace_groups(
@@ -251,38 +249,44 @@ def replace_groups(
     schema: T.StructType,
     rows: DataFrame,
     group: Sequence[str],
-    partition_column: str,
+    partition_value: Column,
+    groups: DataFrame | None = None,
 ) -> None:
-    """Replace, in a folder partitioned by ``partition_column``, all rows of each group in ``rows``.
+    """Replace all stored rows of each group in ``groups`` by those in ``rows``; other groups stay.
 
-    A group (for example one zone-day) present in ``rows`` loses every stored row
-    and gets the new ones; groups absent from ``rows`` keep what was stored.
-    Only partitions holding a replaced group are rewritten.
+    ``groups`` has the ``group`` columns and defaults to those of ``rows``; a
+    group without rows is emptied. ``partition_value`` is computed from the group
+    columns, so a group lies in one partition, and only partitions that hold a
+    replaced group are rewritten.
     """
     cols = [f.name for f in schema.fields]
-    rows = rows.select(*_quoted(cols))
-    if stored_schema(spark, path) is None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_column
-        ).parquet(path)
-        return
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
-    try:
-        staged = spark.read.schema(schema).parquet(staging).select(*_quoted(cols))
-        touched = [r[0] for r in staged.select(partition_column).distinct().collect()]
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(f"landing touches {len(touched)} partitions")
-        if not touched:
-            return
-        stored = (
-            spark.read.schema(schema).parquet(path).select(*_quoted(cols))
-            .where(F.col(partition_column).isin(touched))
-        )
-        groups = staged.select(*group).distinct()
-        kept = stored.join(groups, list(group), "left_anti")
-        kept.unionByName(staged).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(partition_column).parquet(path)
-    finally:
-        delete_path(spark, staging)
+    new = write_partitions(rows.select(*_quoted(cols)), path, partition_value)
+    staged = lambda folders: spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in folders])
+    version = current(spark, path)
+    held = version.partitions if version else {}
+    if groups is None:
+        groups = staged(new.values()).select(*group) if new else None
+    if held and groups is not None:
+        groups = groups.select(*group).distinct()
+        value = groups.select(partition_value.cast("string").alias("p")).distinct()
+        touched = [r["p"] for r in value.collect() if r["p"] in held]
+        if touched:
+            same = reduce(lambda a, b: a & b, [F.col(f"s.{c}").eqNullSafe(F.col(f"g.{c}")) for c in group])
+            kept = read(spark, path, schema, touched).alias("s").join(groups.alias("g"), same, "left_anti")
+            shared = [new[k] for k in touched if k in new]
+            merged = kept.unionByName(staged(shared)) if shared else kept
+            held = {k: f for k, f in held.items() if k not in touched}
+            new = {k: f for k, f in new.items() if k not in touched} | write_partitions(merged, path, partition_value)
+    publish(spark, path, schema, held | new)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_value: Column | None = None) -> DataFrame:
+    """Replace the table stored at ``path`` with ``df`` and return the stored rows."""
+    publish(spark, path, df.schema, write_partitions(df, path, partition_value))
+    return read(spark, path)

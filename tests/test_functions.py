@@ -95,3 +95,10 @@ def test_utc_date_and_midnight(spark):
 def test_date_spine_bounds(spark):
     assert D.date_spine(spark, "2024-02-27", "2024-03-01").count() == 4
     assert D.date_spine(spark, "2024-03-02", "2024-03-01").count() == 0
+
+
+def test_lone_empty_text_and_line_ends_are_no_numbers(spark):
+    rows = spark.createDataFrame([("", None), (None, None), ("12\n", None), ("1.5", "-3"), ("1e3", None)], "a string, b string")
+    got = [r[0] for r in rows.select(P.all_numbers([F.col("a"), F.col("b")])).collect()]
+    assert got == [False, True, False, True, False]
+    assert spark.sql("SELECT '12\n' AS t").select(P.integer(F.col("t"))).first()[0] is None

@@ -1,13 +1,12 @@
 """Physical plans: broadcast calendar, no Python evaluation, pushed filters and pruned partitions."""
 
-import os
-import tempfile
+from pyspark.sql import functions as F
 
 from gridlake.jobs import reports
 from gridlake.plans import refresh
-from gridlake.plans.warehouse import Inputs, Warehouse
+from gridlake.plans.warehouse import Inputs
 from gridlake.schemas import DEMAND_RAW
-from gridlake.sources.tables import read_table
+from gridlake.sources import storage
 
 
 def plan(df) -> str:
@@ -30,13 +29,13 @@ def test_carbon_scan_pushes_the_actual_filter(spark, sf0001):
     assert "IsNotNull(intensity.actual)" in text
 
 
-def test_incremental_refresh_reads_only_listed_landings(spark, sf0001):
-    wh = Warehouse(os.path.join(tempfile.mkdtemp(prefix="prune-"), "wh"))
-    refresh.import_raw(spark, wh, read_table(spark, sf0001, "demand_records"), read_table(spark, sf0001, "carbon_records"))
-    df = refresh.read_raw(spark, wh.raw_demand, DEMAND_RAW, ["2024-04-01"])
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(target_date" in text
-    assert df.select("target_date").distinct().count() <= 1
+def test_incremental_refresh_reads_only_listed_landings(spark, tmp_path):
+    days = spark.range(6).selectExpr("date_add(DATE'2024-01-01', int(id)) AS target_date", "id AS zone_id")
+    rows = storage.sync_schema(days, DEMAND_RAW)
+    storage.materialize_table(spark, rows, str(tmp_path / "raw"), F.col("target_date"))
+    read = refresh.read_raw(spark, str(tmp_path / "raw"), DEMAND_RAW, ["2024-01-02", "2024-01-04", "2030-01-01"])
+    assert {f.split("_partition=")[1][:10] for f in read.inputFiles()} == {"2024-01-02", "2024-01-04"}
+    assert sorted(r.zone_id for r in read.collect()) == [1, 3]
 
 
 def test_dedup_reduces_each_key_before_the_shuffle(spark, sf0001):

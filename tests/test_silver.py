@@ -80,3 +80,18 @@ def test_carbon_parse_and_dedup(spark):
     bad = spark.createDataFrame([c("2024-01-05T00:30:00Z", 1, 1, "low", STAMP)], CARBON_RAW)
     with pytest.raises(Exception, match="yyyy-MM-ddTHH:mmZ"):
         silver.silver_carbon(bad).collect()
+
+
+def test_quarantine_follows_corrected_landings(spark, tmp_path):
+    from gridlake.plans.warehouse import Warehouse, read_quarantine, write_quarantine
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    bad, good = demand_row(period="0"), demand_row()
+    other = demand_row(zone=2, period="0")
+    write_quarantine(demand_frame(spark, [bad, other]), wh)
+    assert read_quarantine(spark, wh).count() == 2
+    write_quarantine(demand_frame(spark, [good]), wh)
+    assert [r.zone_id for r in read_quarantine(spark, wh).collect()] == [2]
+    for _ in range(2):  # a replayed micro-batch adds its rejects once
+        write_quarantine(demand_frame(spark, [bad]), wh, partial=True)
+    assert sorted(r.zone_id for r in read_quarantine(spark, wh).collect()) == [1, 2]
