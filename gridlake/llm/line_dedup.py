@@ -80,7 +80,7 @@ def _cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
 def _with_cut(docs: DataFrame, least_words: int) -> DataFrame:
     """(row, cut): each row of ``docs`` with its text cut and the counts of lines."""
     runs = repeated_lines(docs, least_words)
-    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed long")
+    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed long").asNondeterministic()  # so it runs once a row
     return docs.join(runs, docs["doc_id"] == runs["doc_id"], "left").select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), cut(docs["text"], runs["runs"]).alias("cut")
     )
