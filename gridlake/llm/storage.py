@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from gridlake.session import checkpoint_root
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -13,13 +15,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The folder is new for every call. Results are lazy, so it has to outlive the call;
     it lies in the folder whose content the cluster expires.
     """
-    path = f"{checkpoint_folder(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def checkpoint_folder(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return root.rstrip("/")
