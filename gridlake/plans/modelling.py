@@ -65,9 +65,9 @@ def forecast_features(history: DataFrame, zones: DataFrame) -> DataFrame:
     lag1 = history.select("zone_id", F.date_add("settlement_date", 1).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag1"))
     lag7 = history.select("zone_id", F.date_add("settlement_date", 7).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag7"))
     key = ["zone_id", "settlement_date", "settlement_period"]
-    return history.join(lag1, key).join(lag7, key).join(size, "zone_id").select(
+    return history.join(lag1, key).join(lag7, key, "left").join(size, "zone_id").select(
         *key, (F.col("nd") / F.col("size")).alias("y"),
-        (F.col("lag1") / F.col("size")).alias("lag1"), (F.col("lag7") / F.col("size")).alias("lag7"),
+        (F.col("lag1") / F.col("size")).alias("lag1"), (F.coalesce("lag7", "lag1") / F.col("size")).alias("lag7"),
         D.is_weekend(F.col("settlement_date")).cast("double").alias("weekend"),
     )
 
