@@ -44,12 +44,12 @@ def available() -> list[str]:
 def oracle_sql(name: str) -> str:
     """A complete DuckDB statement for query ``name``."""
     body_name = QUERY_FILES.get(name, name)
-    ctes = []
-    for base in BASE_RELATIONS:
-        if base == body_name:
-            break
-        ctes.append(f"{base} as (\n{statement(base)}\n)")
     body = f"select * from (\n{statement(body_name)}\n)"
+    bases = BASE_RELATIONS[: BASE_RELATIONS.index(body_name)] if body_name in BASE_RELATIONS else BASE_RELATIONS
+    ctes: list[str] = []
+    for base in reversed(bases):  # only those that the statement, or a relation it uses, reads
+        if any(base in text for text in [body, *ctes]):
+            ctes.insert(0, f"{base} as (\n{statement(base)}\n)")
     return ("with " + ",\n".join(ctes) + "\n" if ctes else "") + body
 
 
