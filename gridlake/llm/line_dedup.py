@@ -1,9 +1,10 @@
 """Removing runs of lines that an earlier document, or an earlier place, already has.
 
-Lines are hashed, and every stretch of whole lines that reaches ``least_words`` words is a
-window. Each window selects its line of least hash, so two places that share such a stretch
-select the same line. Positions of a selected line that occurs more than once are joined; the
-windows around it show how far the match goes on both sides. All but the first place go.
+Lines are hashed. The shortest stretches of whole lines with ``least_words`` words, one from every
+first line and one up to every last line, are windows. Each window selects a line of least hash, so two
+places that share such a stretch select the same line. Windows around a selected line that stands at
+several places are compared. Any longer match is covered by the windows from its lines and the one up to
+its last line, so it goes as a whole. All but the first place go.
 """
 
 from __future__ import annotations
@@ -18,38 +19,61 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.storage import stored
 
-WINDOW_SCHEMA = "selected binary, stretch binary, doc_id long, first int, end int"
+WINDOW_SCHEMA = "selected long, stretch binary, doc_id long, line int, first int, end int"
 
 
-def windows(text: str, least_words: int) -> Iterator[tuple[bytes, bytes, int, int]]:
-    """(selected line's hash, whole stretch's hash, first line, line after the last) for each first line with words."""
+def windows(text: str, least_words: int) -> Iterator[tuple[int, bytes, int, int, int]]:
+    """(selected line's hash, whole stretch's hash, selected line, first line, line after the last) of each window."""
     lines = text.encode().split(b"\n")
-    counts = [len(line.split()) for line in lines]
+    counts = np.array([len(line.split()) for line in lines])
     words = np.cumsum(counts)
     if words[-1] < least_words:
         return
     hashes = [xxhash.xxh3_128_digest(line) for line in lines]
     before = words - counts
-    ends = np.searchsorted(words, before + least_words) + 1
-    for first in np.flatnonzero((before + least_words <= words[-1]) & (np.array(counts) > 0)).tolist():
-        stretch = hashes[first : ends[first]]
-        yield min(stretch), xxhash.xxh3_128_digest(b"".join(stretch)), first, int(ends[first])
+    firsts = np.flatnonzero(before + least_words <= words[-1])
+    ends = np.searchsorted(words, before[firsts] + least_words) + 1
+    lasts = np.flatnonzero(words >= least_words)
+    starts = np.searchsorted(before, words[lasts] - least_words, side="right") - 1
+    found = {}
+
+    def add(first: int, end: int) -> None:
+        # A blank line at an edge extends the window beside it, so many blank lines cost no more than others.
+        if counts[first] == 0:
+            line, stretch = found[first + 1, end]
+            stretch = hashes[first] + stretch
+        elif counts[end - 1] == 0:
+            line, stretch = found[first, end - 1]
+            stretch += hashes[end - 1]
+        else:
+            line, stretch = min(range(first, end), key=hashes.__getitem__), b"".join(hashes[first:end])
+        found[first, end] = line, xxhash.xxh3_128_digest(stretch)
+
+    for first, end in zip(firsts[::-1].tolist(), ends[::-1].tolist()):
+        add(first, end)
+    for first, last in zip(starts.tolist(), lasts.tolist()):
+        if (first, last + 1) not in found:
+            add(first, last + 1)
+    for (first, end), (line, stretch) in found.items():
+        yield int.from_bytes(hashes[line][:8], "big", signed=True), stretch, line, first, end
 
 
 def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """(doc_id, runs): per document with such lines, the runs (first, end) of lines that occur earlier.
 
-    A run is covered by stretches of at least ``least_words`` words that also begin in a document
-    with a smaller doc_id, or earlier in the same document. Runs of one document can overlap.
+    A line is in a run if any stretch of at least ``least_words`` words that holds it also begins in a
+    document with a smaller doc_id, or earlier in the same document. Runs of one document can overlap.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(s, w, d, a, b) for d, t in zip(batch["doc_id"], batch["text"]) for s, w, a, b in windows(t, least_words)]
-            yield pd.DataFrame(rows, columns=["selected", "stretch", "doc_id", "first", "end"])
+            rows = [(s, w, d, *at) for d, t in zip(batch["doc_id"], batch["text"]) for s, w, *at in windows(t, least_words)]
+            yield pd.DataFrame(rows, columns=["selected", "stretch", "doc_id", "line", "first", "end"])
 
     found = docs.select("doc_id", "text").dropna().mapInPandas(run, WINDOW_SCHEMA)
     found = stored(found, "line-windows")
-    shared = found.groupBy("selected").agg(F.count("*").alias("places")).filter("places > 1").select("selected")
+    shared = found.groupBy("selected").agg(
+        (F.min("doc_id") < F.max("doc_id")).alias("in_several"), (F.min("line") < F.max("line")).alias("on_several")
+    ).filter("in_several OR on_several").select("selected")
     matches = found.join(shared, "selected")
     place = F.struct("doc_id", "first")
     earliest = matches.groupBy("stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("places")).filter("places > 1")
@@ -102,7 +126,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     All columns stay; n_chars, if there is one, is counted anew.
     """
-    cut = _with_cut(docs, least_words).filter("cut.n_removed = 0 OR trim(cut.text) <> ''")
+    cut = _with_cut(docs, least_words).filter((F.col("cut.n_removed") == 0) | F.col("cut.text").rlike(r"\S"))
     new = {"text": F.col("cut.text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("cut.text").cast(docs.schema["n_chars"].dataType)

@@ -1,10 +1,11 @@
 """Deduplication operators against brute force on small tables."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from sample_texts import documents, none, texts
+from sample_texts import documents, none, texts, words
 
 from gridlake.llm import line_dedup, recompression, simhash, suffix_dedup
 
@@ -54,6 +55,30 @@ def test_repeated_lines_stay_at_their_first_place(spark):
     assert line_dedup.line_report(none(spark)).count() == 0
 
 
+def test_whole_copies_of_lines_go(spark):
+    # Invented lines of 20, 49, 18 and 2 words, then short random ones with blank lines between.
+    rng = random.Random(4)
+    copied = "\n".join(words(rng, n) for n in (20, 49, 18, 2))
+    lines = ["", " "] + [words(rng, n) for n in (1, 2, 4, 7, 12, 30)]
+    rows = [copied, copied, f"{copied}\n\n", f"\n{copied}\n\n", f"new\n{copied}\nnew"]
+    for _ in range(60):
+        piece = rng.choice(rows).split("\n")
+        a = rng.randrange(len(piece))
+        rows.append("\n".join(rng.choices(lines, k=3) + piece[a : a + rng.randrange(1, 12)] + rng.choices(lines, k=3)))
+    seen, expected = {}, {}
+    for k, text in enumerate(rows):
+        cut, gone = text.split("\n"), set()
+        for a in range(len(cut)):
+            for b in range(a + 1, len(cut) + 1):
+                if len(" ".join(cut[a:b]).split()) >= 50 and seen.setdefault(tuple(cut[a:b]), (k, a)) < (k, a):
+                    gone.update(range(a, b))
+        expected[k] = "\n".join(line for i, line in enumerate(cut) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert expected[1] == "" and expected[4] == "new\nnew"
+    assert by_id(line_dedup.line_report(docs), "text") == expected
+    assert not {1, 2, 3} & set(by_id(line_dedup.drop_repeated_lines(docs), "text"))
+
+
 def fingerprint(text):
     ws = [bytes(w) for w in (text or "").encode().lower().split()]
     shingles = [b" ".join(ws[i : i + 3]) for i in range(max(1, len(ws) - 2))] if ws else []
