@@ -5,7 +5,8 @@ means the same everywhere. Which neighbours pair up depends on their names alone
 carries the stretch of words that settled it: wherever those words stand, the symbol stands.
 
 A window of words is filed under its highest symbol that the window alone settles. Equal windows
-of any documents therefore meet under one symbol, where a hash of symbol and words compares them.
+of any documents therefore meet under one symbol, where a short hash of symbol and words finds those
+that may be equal. A 128-bit hash of their words then decides.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.packed import joined, lists, pack, unpack
+from gridlake.llm.storage import stored
 
 ROUNDS = 3
 FAR = 1 << 40
@@ -27,6 +29,8 @@ PORTION = 3_000_000
 #: Characters of text whose windows meet in one task.
 BUCKET_CHARACTERS = 24_000_000
 FILED_SCHEMA = "bucket long, gone boolean, sizes binary, starts binary, docs binary, keys binary"
+DIGEST_SCHEMA = "bucket long, digests binary, docs binary, starts binary"
+RUN_SCHEMA = "doc_id long, starts array<int>, ends array<int>"
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -88,14 +92,21 @@ def window_symbols(words: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
     return best[:n]
 
 
-def earlier_elsewhere(key: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    """True for windows, by their keys, that also occur in a document with a smaller id."""
+def holders(key: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For windows, by their keys: the smallest and the largest id of the documents that have the key."""
+    if not len(key):
+        return doc_id, doc_id
     order = np.argsort(key, kind="stable")
     group = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
-    least = np.repeat(np.minimum.reduceat(doc_id[order], group), np.diff(np.append(group, len(key))))
-    out = np.empty(len(key), dtype=bool)
-    out[order] = doc_id[order] > least
-    return out
+    least, most = np.empty_like(doc_id), np.empty_like(doc_id)
+    for out, extreme in ((least, np.minimum), (most, np.maximum)):
+        out[order] = np.repeat(extreme.reduceat(doc_id[order], group), np.diff(np.append(group, len(key))))
+    return least, most
+
+
+def digests(words: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
+    """128-bit hashes of the words of the windows that start at these places."""
+    return np.array([xxhash.xxh3_128_digest(b" ".join(words[k : k + size])) for k in starts.tolist()], dtype="S16")
 
 
 def _runs(symbol: np.ndarray, start: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +118,7 @@ def _runs(symbol: np.ndarray, start: np.ndarray, doc_id: np.ndarray) -> tuple[np
 def _filed(docs: list[int], texts: list[str], size: int, buckets: int) -> Iterator[tuple]:
     """The windows of some documents, packed for the bucket of their symbol.
 
-    Of windows that already meet here only the smallest document's are sent on to be compared;
+    Of equal windows that already meet here only the smallest document's are sent on to be compared;
     the others are settled and pass through as gone. So a window brings a bucket one entry for
     each portion of text at most, however many documents have it.
     """
@@ -115,7 +126,8 @@ def _filed(docs: list[int], texts: list[str], size: int, buckets: int) -> Iterat
     lengths = np.array([len(w) for w in split])
     if lengths.max() < size:
         return
-    words = np.array([xxhash.xxh3_64_intdigest(w) for ws in split for w in ws], dtype=np.uint64)
+    flat = [w for ws in split for w in ws]
+    words = np.array([xxhash.xxh3_64_intdigest(w) for w in flat], dtype=np.uint64)
     doc = np.repeat(np.arange(len(docs)), lengths)
     at = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     inside = at + size <= lengths[doc]
@@ -124,7 +136,11 @@ def _filed(docs: list[int], texts: list[str], size: int, buckets: int) -> Iterat
         rolling = rolling * ODD[0] + words[k : k + len(rolling)]
     symbol, start, doc_id = window_symbols(words, doc, size)[inside], at[inside], np.array(docs, dtype=np.int64)[doc[inside]]
     key = mix(symbol, np.append(rolling, np.zeros(size - 1, dtype=np.uint64))[inside])
-    gone = earlier_elsewhere(key, doc_id)
+    least, most = holders(key, doc_id)
+    shared = np.flatnonzero(least < most)
+    gone = np.zeros(len(key), dtype=bool)
+    gone[shared] = doc_id[shared] > holders(digests(flat, np.flatnonzero(inside)[shared], size), doc_id[shared])[0]
+    key = (key >> np.uint64(32)).astype(np.uint32)
 
     if gone.any():
         first, count = _runs(np.zeros(gone.sum()), start[gone], doc_id[gone])
@@ -141,19 +157,8 @@ def _filed(docs: list[int], texts: list[str], size: int, buckets: int) -> Iterat
         )
 
 
-def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The runs of words, per document, that a bucket's windows show to be repeats."""
-    parts = []
-    for gone, some in rows.groupby("gone"):
-        count, start, doc_id = (joined(some[c], unpack) for c in ("sizes", "starts", "docs"))
-        if not gone:
-            key = joined(some["keys"], lambda x: np.frombuffer(x, np.uint64))
-            start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-            doc_id = np.repeat(doc_id, count)
-            found = earlier_elsewhere(key, doc_id)
-            start, doc_id, count = start[found], doc_id[found], np.ones(found.sum(), dtype=np.int64)
-        parts.append((doc_id, start, start + count - 1 + size))
-    doc_id, start, end = (np.concatenate(x) for x in zip(*parts))
+def _by_document(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """The runs of words, per document, that these stretches cover."""
     order = np.lexsort((start, doc_id))
     doc_id, start, end = doc_id[order], start[order], end[order]
     # A run ends where the next one of its document starts behind all that came before.
@@ -170,10 +175,62 @@ def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     })
 
 
+def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """Runs of words, per document: those gone, and those whose windows may stand in several documents."""
+    parts = []
+    for gone, some in rows.groupby("gone"):
+        count, start, doc_id = (joined(some[c], unpack) for c in ("sizes", "starts", "docs"))
+        if not gone:
+            key = joined(some["keys"], lambda x: np.frombuffer(x, np.uint32))
+            start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            doc_id = np.repeat(doc_id, count)
+            least, most = holders(key, doc_id)
+            found = least < most
+            start, doc_id, count = start[found], doc_id[found], np.ones(found.sum(), dtype=np.int64)
+        parts.append(_by_document(doc_id, start, start + count - 1 + size).assign(gone=gone))
+    return pd.concat(parts)
+
+
+def _digested(rows: pd.DataFrame, size: int, buckets: int) -> pd.DataFrame:
+    """128-bit hashes of the windows in the runs of some documents, packed for their buckets."""
+    found, docs, places = [], [], []
+    for doc_id, text, starts, ends in zip(*(rows[c] for c in ("doc_id", "text", "starts", "ends"))):
+        words = text.encode().split()
+        runs = zip(np.concatenate(starts).tolist(), np.concatenate(ends).tolist())
+        start = np.unique(np.concatenate([np.arange(a, min(b, len(words)) - size + 1) for a, b in runs]))
+        found.append(digests(words, start, size))
+        docs.append(np.full(len(start), doc_id))
+        places.append(start)
+    found, docs, places = (np.concatenate(x) for x in (found, docs, places))
+    bucket = (found.view(np.uint64)[::2] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+    return pd.DataFrame(
+        [(int(bucket[k[0]]), found[k].tobytes(), pack(docs[k]), pack(places[k])) for k in parts],
+        columns=["bucket", "digests", "docs", "starts"],
+    )
+
+
+def _verified(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """The runs of words, per document, of windows that a smaller doc_id also has."""
+    doc_id, start = joined(rows["docs"], unpack), joined(rows["starts"], unpack)
+    found = doc_id > holders(joined(rows["digests"], lambda x: np.frombuffer(x, "S16")), doc_id)[0]
+    return _by_document(doc_id[found], start[found], start[found] + size)
+
+
+def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    for _, some in batch.groupby((np.cumsum(batch["text"].str.len()) // PORTION).to_numpy()):
+        yield some
+
+
+def _gathered(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
+
+
 def repeated_words(docs: DataFrame, size: int = 13) -> DataFrame:
     """(doc_id, starts, ends): runs of words covered by windows that a smaller doc_id also has.
 
-    One row per document and bucket; runs of different rows can overlap.
+    Several rows per document, whose runs can overlap.
     """
     texts = docs.select("doc_id", "text").dropna()
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -181,16 +238,27 @@ def repeated_words(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            portion = np.cumsum(batch["text"].str.len()) // PORTION
-            for _, some in batch.groupby(portion.to_numpy()):
+            for some in _portions(batch):
                 rows = list(_filed(some["doc_id"].tolist(), some["text"].tolist(), size, buckets))
                 yield pd.DataFrame(rows, columns=["bucket", "gone", "sizes", "starts", "docs", "keys"])
 
-    return (
-        texts.mapInPandas(file, FILED_SCHEMA)
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for some in _portions(batch.dropna()):
+                yield _digested(some, size, buckets)
+
+    found = stored(
+        texts.mapInPandas(file, FILED_SCHEMA).groupBy("bucket").applyInPandas(lambda rows: _compared(rows, size), f"{RUN_SCHEMA}, gone boolean"),
+        "word-runs",
+    )
+    # A left join, like the one that cuts the texts, so that both can use one shuffle of them.
+    verified = (
+        docs.select("doc_id", "text").join(_gathered(found.filter("NOT gone")), "doc_id", "left")
+        .mapInPandas(digest, DIGEST_SCHEMA)
         .groupBy("bucket")
-        .applyInPandas(lambda rows: _compared(rows, size), "doc_id long, starts array<int>, ends array<int>")
+        .applyInPandas(lambda rows: _verified(rows, size), RUN_SCHEMA)
     )
+    return found.filter("gone").drop("gone").union(verified)
 
 
 def cut_words(text: str | None, starts: list | None, ends: list | None) -> tuple[str, int, int]:
@@ -213,7 +281,7 @@ def drop_repeated_words(docs: DataFrame, size: int = 13, digest: bool = False) -
     the place of the kept text. ``docs`` needs distinct doc_ids and text; other columns are ignored.
     Null text has no words, and shorter documents than a window lose none.
     """
-    runs = repeated_words(docs, size).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
+    runs = _gathered(repeated_words(docs, size))
     kept = "kept_sha256" if digest else "kept"
 
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from sample_texts import documents, none, texts, words
@@ -42,6 +44,20 @@ def test_repeated_words_stay_in_the_first_document(spark):
     assert recompression.drop_repeated_words(none(spark)).count() == 0
 
 
+def test_words_decide_where_window_keys_collide(monkeypatch):
+    monkeypatch.setattr(recompression, "mix", lambda a, b: np.zeros_like(a))
+    rng = random.Random(6)
+    shared, rows = words(rng, 13), []
+    docs = {1: f"{words(rng, 20)} {shared}", 2: words(rng, 40), 3: f"{shared} {words(rng, 20)}"}
+    assert not any(row[1] for row in recompression._filed([1, 2], [docs[1], docs[2]], 13, 1))
+    for doc_id, text in docs.items():
+        rows += recompression._filed([doc_id], [text], 13, 1)
+    found = recompression._compared(pd.DataFrame(rows, columns=["bucket", "gone", "sizes", "starts", "docs", "keys"]), 13)
+    found = found.assign(text=found["doc_id"].map(docs), starts=[[x] for x in found["starts"]], ends=[[x] for x in found["ends"]])
+    repeats = recompression._verified(recompression._digested(found, 13, 1), 13)
+    assert [(r.doc_id, list(r.starts), list(r.ends)) for r in repeats.itertuples()] == [(3, [0], [13])]
+
+
 def test_repeated_lines_stay_at_their_first_place(spark):
     report = {r.doc_id: r for r in line_dedup.line_report(documents(spark)).collect()}
     shared = [3 * k + 1 for k, t in enumerate(texts()) if t and t.count("\n") == 2 and len(t) > 50]
