@@ -2,7 +2,7 @@
 
 Every string of ``size`` bytes holds an anchor, its stretch of half that length with the least
 hash, so equal strings have equal anchors at equal places. Neighbouring strings with one anchor
-make a fragment. Fragments that occur twice as a whole are settled by their hash, and an anchor
+make a fragment. Fragments that occur twice as a whole are settled by two independent hashes, and an anchor
 that always stands in one and the same fragment needs no more. The others, mostly at the edges of
 copied passages, are settled by text: suffixes from equal anchors are sorted, prefix hashes and binary search give
 two suffixes' common length, and strings that agree on both sides of their anchors are equal.
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,18 @@ def _varied(keys: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out[0], out[1], out[2]
 
 
+def _counting(whole: np.ndarray, keys: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """``_varied`` of anchors by their fragments, and of whole fragments, known by both hashes, by their places."""
+    out = np.empty((3, len(keys)), dtype=bool)
+    out[:, ~whole] = _varied(keys[~whole], seconds[~whole])
+    keys, seconds = keys[whole], seconds[whole]
+    order = np.lexsort((seconds, keys))
+    number = np.empty(len(keys), dtype=np.int64)
+    number[order] = np.cumsum(np.append(True, (np.diff(keys[order]) != 0) | (np.diff(seconds[order]) != 0))[: len(keys)])
+    out[:, whole] = _varied(number, np.arange(len(keys)))
+    return out
+
+
 def _bytes(texts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(texts), dtype=np.uint8)
 
@@ -114,19 +127,21 @@ def _keys(docs: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iter
     most, however often it occurs.
     """
     lengths = np.array([len(t) for t in texts])
-    prefixes = Prefixes(_bytes(texts))
+    data = _bytes(texts)
+    prefixes = Prefixes(data)
     first, end, anchor, anchor_hash = fragments(prefixes, lengths, size)
     if not len(first):
         return
     offset = (np.cumsum(lengths) - lengths)[np.repeat(np.arange(len(texts)), lengths)[first]]
     doc = docs[np.repeat(np.arange(len(texts)), lengths)[first]]
     whole_hash = mix(prefixes.of(first, end - 1 + size) + (end - first).astype(np.uint64))
+    content = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (end - 1 + size).tolist())], dtype=np.uint64)
     both = lambda x: np.concatenate([x, x])
     whole = np.repeat([False, True], len(first))
     keys = np.concatenate([anchor_hash, whole_hash ^ np.uint64(1)])
     doc, start, end, anchor = both(doc), both(first - offset), both(end - offset), both(anchor - offset)
-    seconds = np.concatenate([whole_hash, mix(doc[: len(first)].astype(np.uint64) * np.uint64(BASE) + first.astype(np.uint64))])
-    varied, distinct, leading = _varied(keys, seconds)
+    seconds = both(content)
+    varied, distinct, leading = _counting(whole, keys, seconds)
     bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
     for known, held in ((True, varied & distinct), (False, leading)):
         rows = np.flatnonzero(held)
@@ -151,7 +166,7 @@ def _settled(rows: pd.DataFrame) -> pd.DataFrame:
         columns = [joined(some["whole"], lambda x: np.frombuffer(x, dtype=bool))]
         columns += [joined(some[c], unpack) for c in ("docs", "starts", "ends", "anchors")]
         if not known:
-            varied, _, _ = _varied(*(joined(some[c], lambda x: np.frombuffer(x, dtype=np.uint64)) for c in ("keys", "seconds")))
+            varied, _, _ = _counting(columns[0], *(joined(some[c], lambda x: np.frombuffer(x, dtype=np.uint64)) for c in ("keys", "seconds")))
             columns = [c[varied] for c in columns]
         parts.append(columns)
     whole, doc, start, end, anchor = (np.concatenate(x) for x in zip(*parts))

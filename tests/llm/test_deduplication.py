@@ -32,6 +32,22 @@ def test_repeated_bytes_go_everywhere(spark, monkeypatch, most_fragments):
     assert suffix_dedup.drop_repeated_bytes(none(spark), size).count() == 0
 
 
+def settled_fragments(portions, buckets=1):
+    """The rows of keys, and the documents whose fragments count as a whole."""
+    columns = [c.split()[0] for c in suffix_dedup.KEY_SCHEMA.split(", ")]
+    rows = [row for p in portions for row in suffix_dedup._keys(np.array(list(p)), list(p.values()), 60, buckets)]
+    rows = pd.DataFrame(rows, columns=columns)
+    found = suffix_dedup._settled(rows)
+    return rows, {d for d, whole in zip(found["doc_id"], found["whole"]) if any(whole)}
+
+
+def test_bytes_decide_where_fragment_hashes_collide(monkeypatch):
+    monkeypatch.setattr(suffix_dedup.Prefixes, "of", lambda self, start, end: np.zeros(len(start), dtype=np.uint64))
+    one, other = (words(random.Random(k), 40)[:60].encode() for k in (7, 8))
+    assert settled_fragments([{1: one, 2: other, 3: one}])[1] == {1, 3}
+    assert settled_fragments([{1: one}, {2: other}, {3: one}])[1] == {1, 3}
+
+
 def test_repeated_words_stay_in_the_first_document(spark):
     seen, expected = set(), {}
     for doc_id, t in sorted(by_id(documents(spark), "text").items()):
