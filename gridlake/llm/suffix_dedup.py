@@ -122,9 +122,9 @@ def _keys(docs: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iter
     """Keys of fragments with what must differ for the key to count, packed for their buckets.
 
     By its whole text a fragment counts if it stands at two places, by its anchor if that stands in
-    two different fragments. What already counts here passes through as known, and two of its
-    places go on to be compared. So a key brings a bucket two entries for each portion of text at
-    most, however often it occurs.
+    two different fragments. What already counts here passes through as known, dealt by document, and
+    two of its places go on to be compared. So a key brings a bucket two entries for each portion
+    of text at most, and the documents' known fragments spread evenly, however often one occurs.
     """
     lengths = np.array([len(t) for t in texts])
     data = _bytes(texts)
@@ -142,8 +142,9 @@ def _keys(docs: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iter
     doc, start, end, anchor = both(doc), both(first - offset), both(end - offset), both(anchor - offset)
     seconds = both(content)
     varied, distinct, leading = _counting(whole, keys, seconds)
-    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
-    for known, held in ((True, varied & distinct), (False, leading)):
+    by_key = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+    by_document = (mix(doc.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    for known, held, bucket in ((True, varied & distinct, by_document), (False, leading, by_key)):
         rows = np.flatnonzero(held)
         rows = rows[np.argsort(bucket[rows], kind="stable")]
         for some in np.split(rows, np.flatnonzero(np.diff(bucket[rows])) + 1) if len(rows) else []:

@@ -48,6 +48,12 @@ def test_bytes_decide_where_fragment_hashes_collide(monkeypatch):
     assert settled_fragments([{1: one}, {2: other}, {3: one}])[1] == {1, 3}
 
 
+def test_places_of_one_copied_fragment_spread():
+    copies = {k: words(random.Random(7), 40)[:60].encode() for k in range(50)}
+    rows, whole = settled_fragments([copies], buckets=8)
+    assert whole == set(copies) and rows.loc[rows["known"], "bucket"].nunique() == 8
+
+
 def test_repeated_words_stay_in_the_first_document(spark):
     seen, expected = set(), {}
     for doc_id, t in sorted(by_id(documents(spark), "text").items()):
