@@ -63,16 +63,28 @@ def scripts(words: list[str]) -> np.ndarray:
     return found
 
 
-def train(labelled: DataFrame, sample_rows: int = 10_000) -> LanguageModel:
-    """A model from the text and lang of a sample of about ``sample_rows`` labelled rows.
-
-    The sample goes by a hash of the text, so reruns agree. Rows without text or lang don't
-    count. Only sums per language and n-gram bucket reach the driver.
+def _sample(labelled: DataFrame, sample_rows: int, language_rows: int) -> DataFrame:
+    """About ``sample_rows`` of all rows, and as many more of rare languages as bring each to ``language_rows``."""
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    held = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("least")).collect()
+    rows = sum(h["rows"] for h in held)
+    if rows <= sample_rows:
+        return labelled
+    # The least place counts too: rows of equal text share theirs, and all may lie beyond the share.
+    share = [(h["lang"], max(sample_rows / rows, language_rows / h["rows"], h["least"])) for h in held]
+    shares = labelled.sparkSession.createDataFrame(share, "lang string, share double")
+    return labelled.join(F.broadcast(shares), "lang").filter(place <= F.col("share")).select("text", "lang")
+
+
+def train(labelled: DataFrame, sample_rows: int = 10_000, language_rows: int = 1_000) -> LanguageModel:
+    """A model from the text and lang of a sample of labelled rows, with every language among them.
+
+    The sample has about ``sample_rows`` rows, and more where a language would have fewer than about
+    ``language_rows``; of a language with no more rows than that, all count. It goes by a hash of the
+    text, so reruns agree. Rows without text or lang don't count. Only sums per language, and per
+    language and n-gram bucket, reach the driver.
     """
-    labelled = labelled.select("text", "lang").dropna()
-    rows = labelled.count()
-    if rows > sample_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_rows / rows))
+    labelled = _sample(labelled.select("text", "lang").dropna(), sample_rows, language_rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
