@@ -11,6 +11,7 @@ from gridlake.llm import (
     credentials,
     language,
     line_dedup,
+    page_text,
     pieces,
     projection_search,
     recompression,
@@ -82,3 +83,8 @@ def dedup_document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the bytes of 400-byte strings that occur more than once."""
     return suffix_dedup.drop_repeated_bytes(_table(spark, data_dir, "documents"), size=400, digest=True)
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract(_table(spark, data_dir, "pages"))
