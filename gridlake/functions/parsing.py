@@ -17,7 +17,9 @@ INTEGER_TEXT = r"^[+-]?\d+\z"
 # Whole or decimal number, optional sign.
 NUMBER_TEXT = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 # Carbon interval bound, minute precision with a literal Z.
-INTERVAL_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})Z$"
+INTERVAL_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})Z\z"
+# An instant as other loaders write it: seconds, an offset, a blank for T, outer white space, no leading zeros.
+ANY_INSTANT_TEXT = r"^\s*(\d{4})-(\d\d?)-(\d\d?)[T ](\d\d?):(\d\d?)(?::(\d\d?))?(?:Z|([+-])(\d\d?):(\d\d))\s*\z"
 
 
 def iso_date(text: Column) -> Column:
@@ -86,6 +88,19 @@ def interval_ts(text: Column) -> Column:
     )
 
 
+def any_instant(text: Column) -> Column:
+    """Text that ``ANY_INSTANT_TEXT`` matches as UTC wall clock; null if the date or time doesn't exist.
+
+    The parts are taken out with one pattern; a missing second or offset counts as zero.
+    """
+    parts = F.split(F.regexp_replace(text, ANY_INSTANT_TEXT, "$1,$2,$3,$4,$5,0$6,$7,0$8,0$9"), ",")
+    year, month, day, hour, minute, second = [parts[k].cast("int") for k in range(6)]
+    away = (parts[7].cast("int") * 60 + parts[8].cast("int")) * F.when(parts[6] == "-", -1).otherwise(1)
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    fits = text.rlike(ANY_INSTANT_TEXT)
+    return F.when(fits, F.when((second < 60) & (parts[8].cast("int") < 60), F.timestamp_add("MINUTE", -away, local)))
+
+
 def fail_if(condition: Column, message: str, value: Column) -> Column:
     """``value``, but the task fails with ``message`` on a row where ``condition`` holds."""
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(value)

@@ -67,8 +67,10 @@ def fct_demand_orphan_dates(spark: SparkSession, data_dir: str, warehouse: Wareh
     return orphans.select("date_key", "zone_id", "settlement_date", "settlement_period")
 
 
-def silver_outside_calendar(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    i = _inputs(spark, data_dir, warehouse)
+def silver_outside_calendar(
+    spark: SparkSession, data_dir: str, calendar_end=None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    i = _inputs(spark, data_dir, warehouse, calendar_end)
     return gold.silver_outside_calendar(i.silver_demand, i.calendar)
 
 

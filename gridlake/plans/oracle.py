@@ -30,6 +30,14 @@ QUERY_FILES = {
     "stream_land_carbon_payloads": "land_carbon_payloads",
 }
 
+# Queries that return silver demand of other rows than all landings -> those rows.
+SILVER_OVER = {
+    "withdraw_demand_landing": "(select * from valid_demand where target_date <> date '2024-04-11')",
+    "load_demand_archive": """(
+        select * from valid_demand union all by name
+        select * from demand_archive where "SETTLEMENT_DATE" is not null and "SETTLEMENT_PERIOD" between 1 and 48)""",
+}
+
 
 def statement(name: str) -> str:
     return resources.files("gridlake.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -38,13 +46,14 @@ def statement(name: str) -> str:
 def available() -> list[str]:
     files = sorted(p.name[:-4] for p in resources.files("gridlake.plans").joinpath("sql").iterdir() if p.name.endswith(".sql"))
     names = [n for n in files if n not in BASE_RELATIONS]
-    return sorted(names + list(QUERY_FILES))
+    return sorted(names + list(QUERY_FILES) + list(SILVER_OVER))
 
 
 def oracle_sql(name: str) -> str:
     """A complete DuckDB statement for query ``name``."""
-    body_name = QUERY_FILES.get(name, name)
-    body = f"select * from (\n{statement(body_name)}\n)"
+    body_name = "silver_demand" if name in SILVER_OVER else QUERY_FILES.get(name, name)
+    text = statement(body_name).replace("from valid_demand", f"from {SILVER_OVER.get(name, 'valid_demand')}")
+    body = f"select * from (\n{text}\n)"
     bases = BASE_RELATIONS[: BASE_RELATIONS.index(body_name)] if body_name in BASE_RELATIONS else BASE_RELATIONS
     ctes: list[str] = []
     for base in reversed(bases):  # only those that the statement, or a relation it uses, reads

@@ -185,10 +185,16 @@ def parse_carbon(bronze: DataFrame) -> DataFrame:
         ts = P.interval_ts(text)
         return P.fail_if(text.isNotNull() & ts.isNull(), f"carbon '{name}' is not yyyy-MM-ddTHH:mmZ", ts)
 
-    return bronze.where(F.col("intensity.actual").isNotNull()).select(
+    parsed = bronze.where(F.col("intensity.actual").isNotNull()).withColumns({"_from": strict("from"), "_to": strict("to")})
+    return carbon_columns(parsed, "_from", "_to")
+
+
+def carbon_columns(readings: DataFrame, from_ts: str, to_ts: str) -> DataFrame:
+    """Silver's columns of raw readings, with interval bounds from two columns that hold them parsed."""
+    return readings.select(
         "zone_id",
-        strict("from").alias("from_ts"),
-        strict("to").alias("to_ts"),
+        F.col(from_ts).alias("from_ts"),
+        F.col(to_ts).alias("to_ts"),
         F.col("intensity.forecast").alias("forecast_gco2_per_kwh"),
         F.col("intensity.actual").alias("actual_gco2_per_kwh"),
         F.col("intensity.index").alias("index"),
@@ -197,6 +203,47 @@ def parse_carbon(bronze: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_carbon(bronze: DataFrame) -> DataFrame:
+    """Raw carbon readings that cannot enter silver, repeats kept, with the first reason that applies.
+
+    Reasons in order: missing_actual; bad_from and bad_to for text that is null or not
+    ``yyyy-MM-ddTHH:mmZ``. A null forecast and any index are fine.
+    """
+    reason = (
+        F.when(F.col("intensity.actual").isNull(), "missing_actual")
+        .when(P.interval_ts(F.col("from")).isNull(), "bad_from")
+        .when(P.interval_ts(F.col("to")).isNull(), "bad_to")
+    )
+    return bronze.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def repaired_carbon(bronze: DataFrame) -> DataFrame:
+    """Raw carbon readings with ``from_ts`` and ``to_ts`` however they were written, and ``reason``.
+
+    A bound that is missing or unreadable lies half an hour from the other. Readings that still cannot
+    enter silver have a reason: missing_actual, unreadable_interval, or not_half_hour for bounds that
+    aren't half an hour apart.
+    """
+    half_hour = F.expr("INTERVAL '30' MINUTE")
+    first, last = P.any_instant(F.col("from")), P.any_instant(F.col("to"))
+    read = bronze.withColumns({"_from": first, "_to": last}).withColumns(
+        {"from_ts": F.coalesce("_from", F.col("_to") - half_hour), "to_ts": F.coalesce("_to", F.col("_from") + half_hour)}
+    )
+    reason = (
+        F.when(F.col("intensity.actual").isNull(), "missing_actual")
+        .when(F.col("from_ts").isNull(), "unreadable_interval")
+        .when(F.col("to_ts") != F.col("from_ts") + half_hour, "not_half_hour")
+    )
+    return read.withColumn("reason", reason).drop("_from", "_to")
+
+
+def dedup_carbon(parsed: DataFrame) -> DataFrame:
+    """One reading per (zone_id, from_ts), the newest landing winning."""
+    return latest_by_key(
+        parsed, CARBON_KEY, CARBON_ORDER, [*SILVER_CARBON_COLUMNS, LANDING_DATE]
+    ).select(*SILVER_CARBON_COLUMNS, LANDING_DATE)
+
+
 def silver_carbon(bronze: DataFrame) -> DataFrame:
     """One reading per (zone_id, from_ts) that has an actual, the newest landing winning.
 
@@ -204,9 +251,7 @@ def silver_carbon(bronze: DataFrame) -> DataFrame:
     index, null lowest. Readings without an actual never enter, so a later
     landing without one cannot replace one that has it.
     """
-    return latest_by_key(
-        parse_carbon(bronze), CARBON_KEY, CARBON_ORDER, [*SILVER_CARBON_COLUMNS, LANDING_DATE]
-    ).select(*SILVER_CARBON_COLUMNS, LANDING_DATE)
+    return dedup_carbon(parse_carbon(bronze))
 
 
 def public_columns(df: DataFrame, kind: str) -> DataFrame:

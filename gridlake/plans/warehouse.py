@@ -3,9 +3,12 @@
 A warehouse is one folder::
 
     raw/demand, raw/carbon          day-partitioned raw zone (by target_date)
+    raw/demand_archive              older landings, loaded from another table
     silver/silver_demand            keyed, partitioned by settlement month
     silver/silver_carbon_intensity  keyed, partitioned by interval month
-    silver/quarantine_demand        rows silver could not take, with a reason
+    silver/quarantine_demand, silver/quarantine_carbon
+                                    rows silver could not take, with a reason
+    silver/demand_history           every version of each half-hour's figures
     gold/dim_date, gold/fct_demand_halfhourly, gold/agg_daily_carbon
     quality/quality_report, quality/run_log
     logs/payload_status             one row per fetched payload
@@ -17,6 +20,8 @@ calendar ends today unless a job is told otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlake.functions.dates import as_date
 from gridlake.operators.joins import join_calendar
 from gridlake.plans import gold, silver
-from gridlake.schemas import CALENDAR_START, DEMAND_RAW
+from gridlake.schemas import CALENDAR_START, CARBON_RAW, DEMAND_RAW
 from gridlake.sources import storage
 from gridlake.sources.tables import read_table
 
@@ -54,10 +60,22 @@ class Warehouse:
     def silver_carbon(self) -> storage.KeyedTable:
         return silver.silver_carbon_table(self.path("silver", "silver_carbon_intensity"))
 
+    @property
+    def raw_demand_archive(self) -> str:
+        return self.path("raw", "demand_archive")
+
     @property
     def quarantine_demand(self) -> str:
         return self.path("silver", "quarantine_demand")
 
+    @property
+    def quarantine_carbon(self) -> str:
+        return self.path("silver", "quarantine_carbon")
+
+    @property
+    def demand_history(self) -> str:
+        return self.path("silver", "demand_history")
+
     def gold(self, name: str) -> str:
         return self.path("gold", name)
 
@@ -77,28 +95,42 @@ class Warehouse:
 # ---------------------------------------------------------------- silver steps
 
 
-QUARANTINE_SCHEMA = T.StructType(DEMAND_RAW.fields + [T.StructField("reason", T.StringType())])
+LOAD = "_load"
+LANDINGS = "landings"
+
 
+def quarantine_schema(raw: T.StructType) -> T.StructType:
+    """A feed's raw columns, the reason, and the load the row came with."""
+    return T.StructType(raw.fields + [T.StructField("reason", T.StringType()), T.StructField(LOAD, T.StringType())])
 
-def write_quarantine(bronze: DataFrame, wh: Warehouse, partial: bool = False) -> None:
-    """Store the demand rows silver cannot take, beside silver and partitioned by landing month.
 
-    ``bronze`` holds whole landings: what was stored for its zone-days is
-    replaced, so a corrected landing leaves nothing behind. With ``partial`` it
-    holds any part of the landings, as a micro-batch does: its rejects are added,
-    and those stored already (after a replay) are not doubled.
+def store_rejects(bronze: DataFrame, rejected: DataFrame, path: str, load: str = LANDINGS) -> None:
+    """Store rejected rows of ``bronze``, which has their raw columns, partitioned by landing month.
+
+    ``load`` names where the rows come from, such as a micro-batch. What the same load had stored for
+    the zone-days in ``bronze`` is replaced: a corrected landing or a replay leaves nothing behind,
+    and equal rows of different loads all stay.
     """
-    rows = silver.quarantine_demand(bronze)
-    group = [f.name for f in QUARANTINE_SCHEMA.fields] if partial else ["zone_id", "target_date"]
+    group = ["zone_id", "target_date", LOAD]
     storage.replace_groups(
-        bronze.sparkSession, wh.quarantine_demand, QUARANTINE_SCHEMA, rows, group,
-        storage.month_partition("target_date")(), None if partial else bronze.select(*group),
+        bronze.sparkSession, path, quarantine_schema(bronze.schema), rejected.withColumn(LOAD, F.lit(load)), group,
+        storage.month_partition("target_date")(), bronze.withColumn(LOAD, F.lit(load)).select(*group),
     )
 
 
-def merge_silver_demand(spark: SparkSession, wh: Warehouse, bronze: DataFrame, keep: str = "source") -> None:
+def write_quarantine(bronze: DataFrame, wh: Warehouse, load: str = LANDINGS) -> None:
+    """Store the demand rows silver cannot take beside silver, as ``store_rejects`` does."""
+    store_rejects(bronze, silver.quarantine_demand(bronze), wh.quarantine_demand, load)
+
+
+def write_carbon_quarantine(bronze: DataFrame, wh: Warehouse, load: str = LANDINGS) -> None:
+    """Store the carbon readings silver cannot take beside silver, as ``store_rejects`` does."""
+    store_rejects(bronze, silver.quarantine_carbon(bronze), wh.quarantine_carbon, load)
+
+
+def merge_silver_demand(spark: SparkSession, wh: Warehouse, bronze: DataFrame, keep: str = "source", load: str = LANDINGS) -> None:
     """Quarantine rejects, then merge the deduplicated demand into stored silver."""
-    write_quarantine(bronze, wh, partial=keep == "rank")
+    write_quarantine(bronze, wh, load)
     source = silver.silver_demand(bronze)
     storage.merge_upsert(spark, wh.silver_demand, source, keep=keep, order=silver.DEMAND_ORDER)
 
@@ -117,7 +149,11 @@ def read_silver_carbon(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return storage.read(spark, wh.quarantine_demand, QUARANTINE_SCHEMA)
+    return storage.read(spark, wh.quarantine_demand, quarantine_schema(DEMAND_RAW)).drop(LOAD)
+
+
+def read_carbon_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return storage.read(spark, wh.quarantine_carbon, quarantine_schema(CARBON_RAW)).drop(LOAD)
 
 
 # ---------------------------------------------------------------- gold steps
@@ -134,14 +170,57 @@ def build_dim_date(spark: SparkSession, wh: Warehouse, start=CALENDAR_START, end
     return gold.Calendar(stored, cal.start, cal.end)
 
 
-def build_fct(spark: SparkSession, wh: Warehouse, calendar: gold.Calendar) -> DataFrame:
-    """The stored fact, in files by settlement month, whose date ranges let a scan skip other months."""
-    fact = gold.fct_demand_halfhourly(read_silver_demand(spark, wh), calendar)
-    return write_gold(spark, fact, wh, "fct_demand_halfhourly", storage.month_partition("settlement_date")())
+def _made_from(spark: SparkSession, silver_table: storage.KeyedTable, calendar: gold.Calendar) -> dict[str, str]:
+    """What each gold month follows from: silver's data folder of that month and the month's days in the calendar."""
+    version, found = storage.current(spark, silver_table.path), {}
+    for month, folder in (version.partitions if version else {}).items():
+        first = dt.date(int(month) // 100, int(month) % 100, 1)
+        last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+        found[month] = f"{folder} {max(first, as_date(calendar.start))} {min(last, as_date(calendar.end))}"
+    return found
+
+
+def _write_gold_months(
+    spark: SparkSession, wh: Warehouse, name: str, silver_table: storage.KeyedTable, calendar: gold.Calendar,
+    model: Callable[[DataFrame], DataFrame], day: str, changed_only: bool, same: Collection[str],
+) -> DataFrame:
+    path, made_from = wh.gold(name), _made_from(spark, silver_table, calendar)
+    version = storage.current(spark, path)
+    rows = lambda months: model(storage.read_table(spark, silver_table, months))
+    schema, stale, kept = rows([]).schema, list(made_from), {}
+    if changed_only and version and version.schema == schema:
+        stale = [m for m in made_from if version.made_from.get(m) != made_from[m] and not (m in same and m in version.made_from)]
+        kept = {m: f for m, f in version.partitions.items() if m in made_from and m not in stale}
+        if not stale and version.made_from == made_from:
+            return storage.read(spark, path)
+    new = storage.write_partitions(rows(stale), path, storage.month_partition(day)()) if stale else {}
+    storage.publish(spark, path, schema, kept | new, made_from)
+    return storage.read(spark, path)
+
+
+def build_fct(
+    spark: SparkSession, wh: Warehouse, calendar: gold.Calendar, changed_only: bool = False, same: Collection[str] = ()
+) -> DataFrame:
+    """The stored fact, in files by settlement month, whose date ranges let a scan skip other months.
+
+    With ``changed_only`` a month is rewritten only if silver's data of that month, or the calendar's
+    days in it, aren't those it was made from, whichever run changed them. Months in ``same`` are
+    known to hold the same rows as before.
+    """
+    model = lambda rows: gold.fct_demand_halfhourly(silver.public_columns(rows, "demand"), calendar)
+    return _write_gold_months(
+        spark, wh, "fct_demand_halfhourly", wh.silver_demand, calendar, model, "settlement_date", changed_only, same
+    )
 
 
-def build_agg_daily_carbon(spark: SparkSession, wh: Warehouse, calendar: gold.Calendar) -> DataFrame:
-    return write_gold(spark, gold.agg_daily_carbon(read_silver_carbon(spark, wh), calendar), wh, "agg_daily_carbon")
+def build_agg_daily_carbon(
+    spark: SparkSession, wh: Warehouse, calendar: gold.Calendar, changed_only: bool = False, same: Collection[str] = ()
+) -> DataFrame:
+    """The stored daily rollup, in files by month; ``changed_only`` and ``same`` as in ``build_fct``."""
+    model = lambda rows: gold.agg_daily_carbon(silver.public_columns(rows, "carbon"), calendar)
+    return _write_gold_months(
+        spark, wh, "agg_daily_carbon", wh.silver_carbon, calendar, model, "full_date", changed_only, same
+    )
 
 
 # ---------------------------------------------------------------- lazy inputs

@@ -93,6 +93,18 @@ CARBON_RAW = T.StructType(
     ]
 )
 
+# Older demand landings, stored by another loader with the feed's types and without the two newest flows.
+DEMAND_ARCHIVE = T.StructType(
+    [
+        T.StructField("target_date", T.DateType()),
+        T.StructField("zone_id", T.LongType()),
+        T.StructField("SETTLEMENT_DATE", T.DateType()),
+        T.StructField("SETTLEMENT_PERIOD", T.LongType()),
+    ]
+    + [T.StructField(m.upper(), T.LongType()) for m in MEASURES if m not in ("viking_flow", "greenlink_flow")]
+    + [T.StructField("_extracted_at", T.TimestampType())]
+)
+
 SILVER_DEMAND = T.StructType(
     [
         T.StructField("zone_id", T.LongType()),
@@ -165,6 +177,8 @@ PAYLOAD_STATUS = T.StructType(
 TABLE_SCHEMAS = {
     "demand_records": DEMAND_RAW,
     "carbon_records": CARBON_RAW,
+    "demand_archive": DEMAND_ARCHIVE,
+    "carbon_backlog": CARBON_RAW,
     "demand_payloads": PAYLOADS,
     "carbon_payloads": PAYLOADS,
     "grid_zones": GRID_ZONES,

@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,11 +54,15 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its schema and each partition's data folder, relative to the table."""
+    """One published state of a table: its schema and each partition's data folder, relative to the table.
+
+    ``made_from`` names, for a table derived from another, what each partition was made from.
+    """
 
     number: int
     schema: T.StructType | None
     partitions: dict[str, str]
+    made_from: dict[str, str] = field(default_factory=dict)
 
 
 def month_partition(column: str) -> Callable[[], Column]:
@@ -96,16 +100,18 @@ def current(spark: SparkSession, path: str) -> Version | None:
     if numbers:
         text = spark.read.text(f"{path}/versions/{numbers[-1]}", wholetext=True).first()[0]
         content = json.loads(text)
-        return Version(int(numbers[-1][:-5]), T.StructType.fromJson(content["schema"]), content["partitions"])
+        return Version(int(numbers[-1][:-5]), T.StructType.fromJson(content["schema"]), content["partitions"], content.get("made_from", {}))
     plain = _partition_folders(spark, path)
     return Version(0, None, plain) if plain else None
 
 
-def publish(spark: SparkSession, path: str, schema: T.StructType, partitions: dict[str, str]) -> None:
+def publish(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: dict[str, str], made_from: dict[str, str] | None = None
+) -> None:
     """Make these data folders the table's content, at once, by renaming a version file into place."""
     before = current(spark, path)
     name = f"{(before.number if before else 0) + 1:08d}.json"
-    content = json.dumps({"schema": json.loads(schema.json()), "partitions": partitions})
+    content = json.dumps({"schema": json.loads(schema.json()), "partitions": partitions, "made_from": made_from or {}})
     fs, draft = _path(spark, f"{path}/versions/_{uuid.uuid4().hex}")
     out = fs.create(draft)
     out.write(bytearray(content.encode()))
@@ -203,6 +209,20 @@ def check_keys(df: DataFrame, key: Sequence[str]) -> int:
     return bad.count()
 
 
+def _staged(spark: SparkSession, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(*[f"{table.path}/{f}" for f in folders])
+
+
+def _stage(spark: SparkSession, table: KeyedTable, source: DataFrame) -> dict[str, str]:
+    """Write a merge source as unpublished partitions, check its keys and sync the stored schema."""
+    new = write_partitions(source.select(*_quoted(table.columns)), table.path, table.partition_value())
+    if new:
+        if check_keys(_staged(spark, table, list(new.values())), table.key):
+            raise MergeRejected(f"merge source for {table.path} has null or repeated keys")
+        sync_stored_schema(spark, table)
+    return new
+
+
 def merge_upsert(
     spark: SparkSession,
     table: KeyedTable,
@@ -224,17 +244,13 @@ def merge_upsert(
     """
     if keep not in ("source", "rank") or (keep == "rank" and not order):
         raise ValueError("keep is 'source', or 'rank' with an order")
-    new = write_partitions(source.select(*_quoted(table.columns)), table.path, table.partition_value())
+    new = _stage(spark, table, source)
     if not new:
         return
-    staged = lambda folders: spark.read.schema(table.schema).parquet(*[f"{table.path}/{f}" for f in folders])
-    if check_keys(staged(new.values()), table.key):
-        raise MergeRejected(f"merge source for {table.path} has null or repeated keys")
-    sync_stored_schema(spark, table)
     version = current(spark, table.path)
     held = version.partitions if version else {}
     if shared := [k for k in new if k in held]:
-        target, fresh = read_table(spark, table, shared), staged([new[k] for k in shared])
+        target, fresh = read_table(spark, table, shared), _staged(spark, table, [new[k] for k in shared])
         if keep == "source":
             merged = target.join(fresh.select(*table.key), list(table.key), "left_anti").unionByName(fresh)
         else:
@@ -243,6 +259,48 @@ def merge_upsert(
     publish(spark, table.path, table.schema, held | new)
 
 
+def merge_changes(
+    spark: SparkSession, table: KeyedTable, source: DataFrame, order: Sequence[str], compared: Sequence[str]
+) -> dict[str, int]:
+    """Merge ``source`` like ``merge_upsert`` by rank, leaving partitions alone in which no row changes.
+
+    Returns, for each rewritten partition, the number of keys that were inserted or whose row now
+    differs in one of the ``compared`` columns. Merging the same source again rewrites nothing.
+    """
+    new = _stage(spark, table, source)
+    if not new:
+        return {}
+    version = current(spark, table.path)
+    held = version.partitions if version else {}
+    fresh = _staged(spark, table, list(new.values())).alias("n")
+    stored = read_table(spark, table, [k for k in new if k in held]).alias("o")
+    rank = lambda side: F.struct(*[F.col(f"{side}.`{c}`") for c in [*order, *[c for c in table.columns if c not in (*table.key, *order)]]])
+    same_key = reduce(lambda a, b: a & b, [F.col(f"n.`{k}`") == F.col(f"o.`{k}`") for k in table.key])
+    missing = F.col(f"o.`{table.key[0]}`").isNull()
+    equal = reduce(lambda a, b: a & b, [F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`")) for c in compared])
+    winners = fresh.join(stored, same_key, "left").where(missing | (rank("n") > rank("o"))).select("n.*", (missing | ~equal).alias("_differs"))
+    won = write_partitions(winners, table.path, table.partition_value())
+    if not won:
+        return {}
+    rows = spark.read.schema(winners.schema).parquet(*[f"{table.path}/{f}" for f in won.values()])
+    counts = rows.groupBy(table.partition_value().cast("string").alias("p")).agg(F.count_if("_differs").alias("n")).collect()
+    if shared := [k for k in won if k in held]:
+        changed = _staged(spark, table, [won[k] for k in shared])
+        kept = read_table(spark, table, shared).join(changed.select(*table.key), list(table.key), "left_anti")
+        merged = kept.unionByName(changed).select(*_quoted(table.columns))
+        held = held | write_partitions(merged, table.path, table.partition_value())
+    publish(spark, table.path, table.schema, held | {k: new[k] for k in won if k not in held})
+    return {r["p"]: r["n"] for r in counts}
+
+
+def drop_partitions(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Take whole partitions out of the table; those it doesn't have are ignored."""
+    version = current(spark, path)
+    if version and set(names) & version.partitions.keys():
+        kept = {k: f for k, f in version.partitions.items() if k not in names}
+        publish(spark, path, version.schema, kept, version.made_from)
+
+
 def replace_groups(
     spark: SparkSession,
     path: str,

@@ -92,6 +92,6 @@ def test_quarantine_follows_corrected_landings(spark, tmp_path):
     assert read_quarantine(spark, wh).count() == 2
     write_quarantine(demand_frame(spark, [good]), wh)
     assert [r.zone_id for r in read_quarantine(spark, wh).collect()] == [2]
-    for _ in range(2):  # a replayed micro-batch adds its rejects once
-        write_quarantine(demand_frame(spark, [bad]), wh, partial=True)
-    assert sorted(r.zone_id for r in read_quarantine(spark, wh).collect()) == [1, 2]
+    for load in ("batch 0", "batch 1", "batch 1"):  # a replayed micro-batch adds its rejects once, equal rows of others stay
+        write_quarantine(demand_frame(spark, [bad, bad]), wh, load)
+    assert sorted(r.zone_id for r in read_quarantine(spark, wh).collect()) == [1, 1, 1, 1, 2]
