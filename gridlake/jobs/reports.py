@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.dates import utc_now
+from gridlake.plans.audits import greenest_readings
 from gridlake.plans import analytics as A
 from gridlake.plans import reports as R
 from gridlake.plans.warehouse import Inputs, Warehouse
@@ -110,8 +111,6 @@ def carbon_forecast_error(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def greenest_periods_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    from gridlake.plans.audits import greenest_readings
-
     return A.greenest_periods(greenest_readings(_inputs(spark, data_dir).bronze_carbon), k)
 
 
@@ -145,6 +144,12 @@ def daily_emissions(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return A.daily_emissions(A.emissions_halfhourly(i.fct, i.silver_carbon))
 
 
+def monthly_emissions_account(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each zone's monthly CO2, measured and estimated."""
+    i = _inputs(spark, data_dir, warehouse)
+    return A.monthly_emissions_account(A.gap_fill_interpolation(i.fct), i.silver_carbon, greenest_readings(i.bronze_carbon))
+
+
 def regional_daily_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     i = _inputs(spark, data_dir, warehouse)
     return A.regional_daily_demand(A.daily_demand_rollup(i.fct), i.table("grid_zones"))

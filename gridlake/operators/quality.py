@@ -44,11 +44,6 @@ class Rule:
 # ---------------------------------------------------------------- violations
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is null."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row per non-null value occurring more than once, with its count."""
     return (
@@ -57,12 +52,6 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """One row per distinct non-null value outside ``values``, with its count; nulls pass."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-
-
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-null key has no parent row."""
     keys = parent.select(F.col(field_name).alias(column)).distinct()

@@ -1,4 +1,4 @@
-"""Row-level operators: stamping, filters, flattening and reshaping."""
+"""Row-level operators: stamping, date ranges and reshaping."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date, instant
-from gridlake.schemas import PERIOD_HI, PERIOD_LO
 
 
 def stamp_extracted_at(df: DataFrame, run_ts) -> DataFrame:
@@ -19,27 +18,6 @@ def stamp_extracted_at(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("_extracted_at", stamp)
 
 
-def filter_valid_periods(df: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> DataFrame:
-    """Rows whose settlement period lies in [lo, hi]; null periods are dropped."""
-    return df.where(F.col("settlement_period").between(lo, hi))
-
-
-def flatten_intensity(df: DataFrame) -> DataFrame:
-    """Lift ``intensity.forecast/actual/index`` to flat columns."""
-    return df.withColumns(
-        {
-            "forecast_gco2_per_kwh": F.col("intensity.forecast"),
-            "actual_gco2_per_kwh": F.col("intensity.actual"),
-            "index": F.col("intensity.index"),
-        }
-    ).drop("intensity")
-
-
-def filter_has_actual(df: DataFrame) -> DataFrame:
-    """Drop forecast-only readings (a null forecast is kept)."""
-    return df.where(F.col("intensity.actual").isNotNull())
-
-
 def filter_date_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     """Inclusive date range, applied only when both bounds are given."""
     if start is None or end is None:

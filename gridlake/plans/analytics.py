@@ -183,7 +183,8 @@ def renewable_share_daily(fct: DataFrame) -> DataFrame:
         (F.sum("embedded_solar_generation") * HALF_HOUR_H).alias("solar_mwh"),
         (F.sum("nd") * HALF_HOUR_H).alias("demand_mwh"),
     )
-    share = F.when(F.col("demand_mwh") != 0, (F.col("wind_mwh") + F.col("solar_mwh")) / F.col("demand_mwh"))
+    made = F.coalesce("wind_mwh", F.lit(0.0)) + F.coalesce("solar_mwh", F.lit(0.0))
+    share = F.when(F.col("demand_mwh") != 0, made / F.col("demand_mwh"))
     return agg.withColumn("share", share)
 
 
@@ -221,6 +222,29 @@ def daily_emissions(emissions: DataFrame) -> DataFrame:
     return agg.withColumn("weighted_gco2_per_kwh", weighted)
 
 
+def monthly_emissions_account(filled: DataFrame, silver_carbon: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per zone and month, tonnes of CO2 from measured half-hours and from estimates where data is missing.
+
+    ``filled`` is the gap-filled demand. A half-hour takes the measured intensity of its start, or else
+    the forecast; it counts as measured only if its demand isn't filled either. Half-hours without any
+    intensity are counted as uncovered.
+    """
+    key = ["zone_id", "start_utc"]
+    actual = silver_carbon.select("zone_id", F.col("from_ts").alias("start_utc"), F.col("actual_gco2_per_kwh").alias("actual"))
+    forecast = forecasts.select("zone_id", F.col("from_ts").alias("start_utc"), F.col("forecast_gco2_per_kwh").alias("forecast"))
+    start = D.period_start_utc(F.col("settlement_date"), F.col("settlement_period"))
+    rows = filled.where(F.col("nd").isNotNull()).withColumn("start_utc", start).join(actual, key, "left").join(forecast, key, "left")
+    measured = ~F.col("filled") & F.col("actual").isNotNull()
+    covered = F.coalesce("actual", "forecast").isNotNull()
+    tonnes = F.col("nd") * F.coalesce("actual", "forecast") / 2000
+    total = lambda which: F.coalesce(F.sum(F.when(which, tonnes)), F.lit(0.0))
+    return rows.groupBy("zone_id", F.trunc("settlement_date", "month").alias("month")).agg(
+        F.count_if(measured).alias("n_measured"), F.count_if(covered & ~measured).alias("n_estimated"),
+        F.count_if(~covered).alias("n_uncovered"), total(measured).alias("measured_tonnes"),
+        total(covered & ~measured).alias("estimated_tonnes"),
+    )
+
+
 def regional_daily_demand(daily: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily energy and peak summed over each region's zones (national zone and unassigned excluded)."""
     regional = zones.where((F.col("zone_kind") != "national") & F.col("region").isNotNull()).select(

@@ -40,11 +40,15 @@ def cluster_daily_profiles(filled: DataFrame, k: int = 4, seed: int = 7) -> Data
     """Assign each complete zone-day to one of ``k`` typical demand shapes (k-means).
 
     Output: zone_id, settlement_date, cluster, distance (Euclidean, to the
-    cluster's centre, in units of the day's mean demand).
+    cluster's centre, in units of the day's mean demand). There are no
+    more clusters than different shapes.
     """
     shapes = daily_shapes(filled)
+    different = shapes.drop("zone_id", "settlement_date").distinct().limit(k).count()
+    if different < 2:
+        return shapes.select("zone_id", "settlement_date", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     features = VectorAssembler(inputCols=[f"p{p}" for p in PERIODS], outputCol="features").transform(shapes)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=different, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     centres = features.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
     )
@@ -78,14 +82,15 @@ def next_day_forecast(history: DataFrame, zones: DataFrame) -> DataFrame:
     A linear model on the previous day's and previous week's demand at the same
     half-hour and a weekend flag, fitted on all zones' history scaled by zone
     size. A half-hour that the last day lacks takes its latest earlier value, and
-    one the zone never had takes the mean of the others. ``history`` has zone_id,
+    one the zone never had takes the mean of the others. Where no zone has two days in a row to learn
+    from, the last day is repeated. ``history`` has zone_id,
     settlement_date, settlement_period and nd; it is read several times, so pass
     a stored table. Output: zone_id, forecast_date, settlement_period, forecast_nd.
     """
     history = history.where(F.col("nd").isNotNull()).select("zone_id", "settlement_date", "settlement_period", "nd")
     assembler = VectorAssembler(inputCols=["lag1", "lag7", "weekend"], outputCol="features")
     train = assembler.transform(forecast_features(history, zones))
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=1e-6).fit(train)
+    model = None if train.isEmpty() else LinearRegression(featuresCol="features", labelCol="y", regParam=1e-6).fit(train)
     size = zones.select("zone_id", F.col("typical_demand_mw").alias("size")).where(F.col("size") > 0)
     latest = history.groupBy("zone_id", "settlement_period").agg(
         F.max(F.struct("settlement_date", "nd")).alias("latest")
@@ -105,6 +110,7 @@ def next_day_forecast(history: DataFrame, zones: DataFrame) -> DataFrame:
         (F.coalesce("lag7", "lag1") / F.col("size")).alias("lag7"),
         D.is_weekend(F.col("forecast_date")).cast("double").alias("weekend"),
     )
-    return model.transform(assembler.transform(feats)).select(
+    forecast = model.transform(assembler.transform(feats)) if model else feats.withColumn("prediction", F.col("lag1"))
+    return forecast.select(
         "zone_id", "forecast_date", "settlement_period", (F.col("prediction") * F.col("size")).alias("forecast_nd")
     )

@@ -186,7 +186,7 @@ def _write_gold_months(
 ) -> DataFrame:
     path, made_from = wh.gold(name), _made_from(spark, silver_table, calendar)
     version = storage.current(spark, path)
-    rows = lambda months: model(storage.read_table(spark, silver_table, months))
+    rows = lambda months: model(storage.read_table(spark, silver_table, months))
     schema, stale, kept = rows([]).schema, list(made_from), {}
     if changed_only and version and version.schema == schema:
         stale = [m for m in made_from if version.made_from.get(m) != made_from[m] and not (m in same and m in version.made_from)]
@@ -207,7 +207,7 @@ def build_fct(
     days in it, aren't those it was made from, whichever run changed them. Months in ``same`` are
     known to hold the same rows as before.
     """
-    model = lambda rows: gold.fct_demand_halfhourly(silver.public_columns(rows, "demand"), calendar)
+    model = lambda rows: gold.fct_demand_halfhourly(silver.public_columns(rows, "demand"), calendar)
     return _write_gold_months(
         spark, wh, "fct_demand_halfhourly", wh.silver_demand, calendar, model, "settlement_date", changed_only, same
     )
@@ -217,7 +217,7 @@ def build_agg_daily_carbon(
     spark: SparkSession, wh: Warehouse, calendar: gold.Calendar, changed_only: bool = False, same: Collection[str] = ()
 ) -> DataFrame:
     """The stored daily rollup, in files by month; ``changed_only`` and ``same`` as in ``build_fct``."""
-    model = lambda rows: gold.agg_daily_carbon(silver.public_columns(rows, "carbon"), calendar)
+    model = lambda rows: gold.agg_daily_carbon(silver.public_columns(rows, "carbon"), calendar)
     return _write_gold_months(
         spark, wh, "agg_daily_carbon", wh.silver_carbon, calendar, model, "full_date", changed_only, same
     )

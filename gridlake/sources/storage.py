@@ -274,7 +274,7 @@ def merge_changes(
     held = version.partitions if version else {}
     fresh = _staged(spark, table, list(new.values())).alias("n")
     stored = read_table(spark, table, [k for k in new if k in held]).alias("o")
-    rank = lambda side: F.struct(*[F.col(f"{side}.`{c}`") for c in [*order, *[c for c in table.columns if c not in (*table.key, *order)]]])
+    rank = lambda side: F.struct(*[F.col(f"{side}.`{c}`") for c in [*order, *[c for c in table.columns if c not in (*table.key, *order)]]])
     same_key = reduce(lambda a, b: a & b, [F.col(f"n.`{k}`") == F.col(f"o.`{k}`") for k in table.key])
     missing = F.col(f"o.`{table.key[0]}`").isNull()
     equal = reduce(lambda a, b: a & b, [F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`")) for c in compared])
