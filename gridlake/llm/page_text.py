@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.llm.storage import stored
+
 RAW = "script|style|title|noscript|template|textarea|select|svg|math|iframe|object|video|audio|canvas"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -49,7 +51,6 @@ HEAD_WORDS = {"header", "masthead"}  # a page's header isn't content, an article
 LEAST_PAGES, LEAST_ARTICLES = 3, 8
 
 BLOCKS = "host string, tree string, slot int, text long, page long"
-WRAPPER = "wrapper struct<tree: string, texts: array<struct<slot: int, text: long, pages: long>>>"
 
 
 def digest(text: str) -> int:
@@ -208,7 +209,7 @@ def article(tree: str, blocks: list[tuple[int, str, bool]]) -> list[tuple[int, s
     labels, _, parts = nodes(tree)
     found = {parts[slot] for slot, _, _ in blocks}
     wanted = "article" if "article" in found else "main" if "main" in found else None
-    menu = lambda slot, all_link: wanted is None and all_link and not re.match(r"h\d", labels[slot])
+    menu = lambda slot, all_link: wanted is None and all_link and not re.match(r"h\d", labels[slot])
     return [(slot, text) for slot, text, all_link in blocks if parts[slot] == wanted and not menu(slot, all_link)]
 
 
@@ -219,7 +220,7 @@ def main_text(html: str, wrapper: dict | None) -> str:
     if wrapper and wrapper["texts"] is not None and len(wrapper["texts"]):
         pairs, parts = aligned(tree, wrapper["tree"]), nodes(tree)[2]
         known = {(t["slot"], t["text"]): t["pages"] for t in wrapper["texts"]}
-        least = lambda slot: LEAST_ARTICLES if parts[slot] == "article" else LEAST_PAGES
+        least = lambda slot: LEAST_ARTICLES if parts[slot] == "article" else LEAST_PAGES
         kept = [(s, t) for s, t in kept if known.get((pairs.get(s), digest(t)), 0) < least(s)]
     return "\n\n".join([text for _, text in kept])
 
@@ -248,6 +249,7 @@ def wrappers(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(pairs, columns=["host", "tree", "slot", "node"])
 
     found = pages.select(host("url").alias("host"), "html").dropna().mapInPandas(read, BLOCKS).distinct()
+    found = stored(found, "page-blocks")
     trees = found.groupBy("host", "tree").agg(F.count_distinct("page").alias("pages"))
     reference = trees.groupBy("host").agg(F.max(F.struct("pages", "tree"))["tree"].alias("reference"))
     pairs = trees.join(reference, "host").select("host", "tree", "reference").mapInPandas(align, "host string, tree string, slot int, node int")
@@ -257,7 +259,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
     template = texts.join(have_node, ["host", "node"]).filter("pages = all").groupBy("host").agg(
         F.collect_list(F.struct(F.col("node").alias("slot"), "text", "pages")).alias("texts")
     )
-    return template.join(reference, "host").select("host", F.struct(F.col("reference").alias("tree"), "texts").alias("wrapper"))
+    # Stored, their size is known: few wrappers then go to the pages, and no page has to move.
+    return stored(template.join(reference, "host").select("host", F.struct(F.col("reference").alias("tree"), "texts").alias("wrapper")), "wrappers")
 
 
 def extract(pages: DataFrame) -> DataFrame:
