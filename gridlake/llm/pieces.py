@@ -22,10 +22,10 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
-#: Encoded words a worker remembers, and the longest word it remembers.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 64
+#: Characters of encoded words after which a worker forgets those that no longer occur.
+REMEMBERED = 1_500_000
 #: Characters encoded at a time; some twenty numbers for each are in memory.
-PORTION = 400_000
+PORTION = 1_000_000
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>, decoded string"
 DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -66,21 +66,25 @@ class PieceEncoder:
         self.pair_keys, self.pair_ranks, self.pair_pieces = (np.array(x, dtype=np.int64) for x in zip(*pairs))
         inner_space = any(SPACE in piece.lstrip(SPACE) for piece in ids)
         self.word = re.compile(".+" if inner_space else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Each text's piece ids, without begin or end ids."""
         words = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        fresh = list({w for ws in words for w in ws if w not in self.seen})
-        known = dict(zip(fresh, self.encode_words(fresh)))
-        out = [list(chain.from_iterable(known[w] if w in known else self.seen[w] for w in ws)) for ws in words]
-        if len(self.seen) + len(known) > REMEMBERED_WORDS:
-            self.seen = {}
-        self.seen.update((w, ids) for w, ids in known.items() if len(w) <= REMEMBERED_LENGTH)
-        return out
-
-    def encode_words(self, words: list[str], together: bool = True) -> list[tuple[int, ...]]:
-        """Piece ids of each word. together: merge all occurrences of a pair in one round."""
+        if self.held > REMEMBERED:
+            self.older, self.seen, self.held = self.seen, {}, 0
+        fresh = set(chain.from_iterable(words)) - self.seen.keys()
+        again = fresh & self.older.keys()
+        self.seen.update((w, self.older[w]) for w in again)
+        self.held += sum(map(len, fresh))
+        fresh = list(fresh - again)
+        self.seen.update(zip(fresh, self.encode_words(fresh)))
+        return [np.frombuffer(b"".join(map(self.seen.__getitem__, ws)), dtype=np.int32).tolist() for ws in words]
+
+    def encode_words(self, words: list[str], together: bool = True) -> list[bytes]:
+        """Piece ids of each word, four bytes each. together: merge all occurrences of a pair in one round."""
         if not words:
             return []
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
@@ -121,11 +125,20 @@ class PieceEncoder:
 
         word, symbols = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
-        flat = symbols[order].tolist()
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        out = [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
-        for k in set(word[symbols >= self.pieces].tolist()):
-            out[k] = tuple(chain.from_iterable(map(self.with_bytes, out[k])))
+        word, symbols = word[order], symbols[order]
+        if (other := np.flatnonzero(symbols >= self.pieces)).size:
+            found, which = np.unique(symbols[other], return_inverse=True)
+            spelled = [self.in_bytes(symbol) for symbol in found.tolist()]
+            lengths = np.ones(len(symbols), dtype=np.int64)
+            lengths[other] = np.array([len(ids) for ids in spelled])[which]
+            ends = np.cumsum(lengths)
+            symbols, word = np.repeat(symbols, lengths), np.repeat(word, lengths)
+            for k, ids in enumerate(spelled):
+                starts = (ends - lengths)[other[which == k]]
+                symbols[starts[:, None] + np.arange(len(ids))] = ids
+        flat = symbols.astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+        out = [flat[a:b] for a, b in zip([0, *ends], ends)]
         if unsafe.any():
             again = np.flatnonzero(unsafe).tolist()
             for k, ids in zip(again, self.encode_words([words[k] for k in again], together=False)):
@@ -140,10 +153,8 @@ class PieceEncoder:
         fits = (self.pair_keys[at] == keys) & (word[left] == word[right]) & (left < right)
         return np.where(fits, self.pair_ranks[at], NO_RANK), self.pair_pieces[at]
 
-    def with_bytes(self, symbol: int) -> list[int]:
-        """The symbol as ids: itself, or its UTF-8 bytes if no piece holds it alone."""
-        if symbol < self.pieces:
-            return [symbol]
+    def in_bytes(self, symbol: int) -> list[int]:
+        """Ids of the UTF-8 bytes of a character that no piece holds alone."""
         char = self.char_of.get(symbol) or chr(symbol - self.first_unknown)
         return [self.byte_ids[b] for b in char.encode()]
 
