@@ -31,6 +31,9 @@ BUCKET_CHARACTERS = 24_000_000
 FILED_SCHEMA = "bucket long, gone boolean, sizes binary, starts binary, docs binary, keys binary"
 DIGEST_SCHEMA = "bucket long, digests binary, docs binary, starts binary"
 RUN_SCHEMA = "doc_id long, starts array<int>, ends array<int>"
+PACKED_SCHEMA = "part long, docs binary, starts binary, ends binary"
+FOUND_SCHEMA = f"{PACKED_SCHEMA}, gone boolean, bucket long"
+CANDIDATE_SCHEMA = f"{RUN_SCHEMA}, buckets array<long>"
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -111,7 +114,7 @@ def digests(words: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
 
 def _runs(symbol: np.ndarray, start: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of each run of consecutive windows with one symbol."""
-    first = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (doc_id[1:] != doc_id[:-1]) | (symbol[1:] != symbol[:-1])))
+    first = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (doc_id[1:] != doc_id[:-1]) | (symbol[1:] != symbol[:-1]))[: len(start)])
     return first, np.diff(np.append(first, len(start)))
 
 
@@ -175,9 +178,19 @@ def _by_document(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.D
     })
 
 
-def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
-    """Runs of words, per document: those gone, and those whose windows may stand in several documents."""
-    parts = []
+def _packed(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) -> pd.DataFrame:
+    """Stretches of words in one row for each part of the documents."""
+    part = doc_id % parts
+    order = np.argsort(part, kind="stable")
+    rows = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+    return pd.DataFrame(
+        [(int(part[k[0]]), pack(doc_id[k]), pack(start[k]), pack(end[k])) for k in rows], columns=["part", "docs", "starts", "ends"]
+    )
+
+
+def _compared(rows: pd.DataFrame, size: int, parts: int) -> pd.DataFrame:
+    """Packed runs: of words that are gone, and of the first words of windows that may stand in several documents."""
+    out = []
     for gone, some in rows.groupby("gone"):
         count, start, doc_id = (joined(some[c], unpack) for c in ("sizes", "starts", "docs"))
         if not gone:
@@ -186,23 +199,39 @@ def _compared(rows: pd.DataFrame, size: int) -> pd.DataFrame:
             doc_id = np.repeat(doc_id, count)
             least, most = holders(key, doc_id)
             found = least < most
-            start, doc_id, count = start[found], doc_id[found], np.ones(found.sum(), dtype=np.int64)
-        parts.append(_by_document(doc_id, start, start + count - 1 + size).assign(gone=gone))
-    return pd.concat(parts)
-
-
-def _digested(rows: pd.DataFrame, size: int, buckets: int) -> pd.DataFrame:
-    """128-bit hashes of the windows in the runs of some documents, packed for their buckets."""
-    found, docs, places = [], [], []
-    for doc_id, text, starts, ends in zip(*(rows[c] for c in ("doc_id", "text", "starts", "ends"))):
-        words = text.encode().split()
-        runs = zip(np.concatenate(starts).tolist(), np.concatenate(ends).tolist())
-        start = np.unique(np.concatenate([np.arange(a, min(b, len(words)) - size + 1) for a, b in runs]))
-        found.append(digests(words, start, size))
+            start, doc_id = start[found], doc_id[found]
+            first, count = _runs(np.zeros(len(start)), start, doc_id)
+            out.append(_packed(doc_id[first], start[first], start[first] + count, parts).assign(gone=False))
+        else:
+            out.append(_packed(doc_id, start, start + count - 1 + size, parts).assign(gone=True))
+    return pd.concat(out).assign(bucket=rows["bucket"].iloc[0])
+
+
+def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a part, with the runs whose windows are to be verified and their buckets."""
+    doc_id, start, end = (joined(rows[c], unpack) for c in ("docs", "starts", "ends"))
+    bucket = np.repeat(rows["bucket"].to_numpy(), [len(unpack(x)) for x in rows["docs"]])
+    order = np.lexsort((start, doc_id))
+    doc_id = doc_id[order]
+    cuts = np.flatnonzero(np.append(True, doc_id[1:] != doc_id[:-1]))
+    columns = {"starts": start, "ends": end, "buckets": bucket}
+    return pd.DataFrame({"doc_id": doc_id[cuts], **{name: lists(x[order], cuts) for name, x in columns.items()}})
+
+
+def _digested(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """128-bit hashes of the windows that start in the runs of some documents, packed for their buckets.
+
+    A window returns to the bucket of its symbol, where all equal ones are. Its neighbours mostly
+    share the symbol, so a run stays together however many buckets there are.
+    """
+    found, docs, places, bucket = [], [], [], []
+    for doc_id, text, starts, ends, buckets in zip(*(rows[c] for c in ("doc_id", "text", "starts", "ends", "buckets"))):
+        start = np.concatenate([np.arange(a, b) for a, b in zip(starts.tolist(), ends.tolist())])
+        found.append(digests(text.encode().split(), start, size))
         docs.append(np.full(len(start), doc_id))
         places.append(start)
-    found, docs, places = (np.concatenate(x) for x in (found, docs, places))
-    bucket = (found.view(np.uint64)[::2] % np.uint64(buckets)).astype(np.int64)
+        bucket.append(np.repeat(buckets, ends - starts))
+    found, docs, places, bucket = (np.concatenate(x) for x in (found, docs, places, bucket))
     order = np.argsort(bucket, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
     return pd.DataFrame(
@@ -211,11 +240,18 @@ def _digested(rows: pd.DataFrame, size: int, buckets: int) -> pd.DataFrame:
     )
 
 
-def _verified(rows: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The runs of words, per document, of windows that a smaller doc_id also has."""
+def _verified(rows: pd.DataFrame, size: int, parts: int) -> pd.DataFrame:
+    """The runs of words of windows that a smaller doc_id also has, packed for each part of the documents."""
     doc_id, start = joined(rows["docs"], unpack), joined(rows["starts"], unpack)
     found = doc_id > holders(joined(rows["digests"], lambda x: np.frombuffer(x, "S16")), doc_id)[0]
-    return _by_document(doc_id[found], start[found], start[found] + size)
+    start, doc_id = start[found], doc_id[found]
+    first, count = _runs(np.zeros(len(start)), start, doc_id)
+    return _packed(doc_id[first], start[first], start[first] + count - 1 + size, parts)
+
+
+def _unpacked(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a part, with all its runs."""
+    return _by_document(*(joined(rows[c], unpack) for c in ("docs", "starts", "ends")))
 
 
 def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -224,6 +260,7 @@ def _portions(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _gathered(runs: DataFrame) -> DataFrame:
+    """One row per document with the runs of all its rows."""
     return runs.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
 
 
@@ -245,20 +282,23 @@ def repeated_words(docs: DataFrame, size: int = 13) -> DataFrame:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in _portions(batch.dropna()):
-                yield _digested(some, size, buckets)
+                yield _digested(some, size)
 
     found = stored(
-        texts.mapInPandas(file, FILED_SCHEMA).groupBy("bucket").applyInPandas(lambda rows: _compared(rows, size), f"{RUN_SCHEMA}, gone boolean"),
+        texts.mapInPandas(file, FILED_SCHEMA).groupBy("bucket").applyInPandas(lambda rows: _compared(rows, size, buckets), FOUND_SCHEMA),
         "word-runs",
     )
+    candidates = found.filter("NOT gone").groupBy("part").applyInPandas(_candidates, CANDIDATE_SCHEMA)
     # A left join, like the one that cuts the texts, so that both can use one shuffle of them.
     verified = (
-        docs.select("doc_id", "text").join(_gathered(found.filter("NOT gone")), "doc_id", "left")
+        docs.select("doc_id", "text").join(candidates, "doc_id", "left")
         .mapInPandas(digest, DIGEST_SCHEMA)
         .groupBy("bucket")
-        .applyInPandas(lambda rows: _verified(rows, size), RUN_SCHEMA)
+        .applyInPandas(lambda rows: _verified(rows, size, buckets), PACKED_SCHEMA)
+        .groupBy("part")
+        .applyInPandas(_unpacked, RUN_SCHEMA)
     )
-    return found.filter("gone").drop("gone").union(verified)
+    return found.filter("gone").groupBy("part").applyInPandas(_unpacked, RUN_SCHEMA).union(verified)
 
 
 def cut_words(text: str | None, starts: list | None, ends: list | None) -> tuple[str, int, int]:

@@ -54,7 +54,9 @@ def test_places_of_one_copied_fragment_spread():
     assert whole == set(copies) and rows.loc[rows["known"], "bucket"].nunique() == 8
 
 
-def test_repeated_words_stay_in_the_first_document(spark):
+@pytest.mark.parametrize("characters", [24_000_000, 5_000])
+def test_repeated_words_stay_in_the_first_document(spark, monkeypatch, characters):
+    monkeypatch.setattr(recompression, "BUCKET_CHARACTERS", characters)
     seen, expected = set(), {}
     for doc_id, t in sorted(by_id(documents(spark), "text").items()):
         ws = (t or "").encode().split()
@@ -74,9 +76,10 @@ def test_words_decide_where_window_keys_collide(monkeypatch):
     assert not any(row[1] for row in recompression._filed([1, 2], [docs[1], docs[2]], 13, 1))
     for doc_id, text in docs.items():
         rows += recompression._filed([doc_id], [text], 13, 1)
-    found = recompression._compared(pd.DataFrame(rows, columns=["bucket", "gone", "sizes", "starts", "docs", "keys"]), 13)
-    found = found.assign(text=found["doc_id"].map(docs), starts=[[x] for x in found["starts"]], ends=[[x] for x in found["ends"]])
-    repeats = recompression._verified(recompression._digested(found, 13, 1), 13)
+    found = recompression._compared(pd.DataFrame(rows, columns=["bucket", "gone", "sizes", "starts", "docs", "keys"]), 13, 1)
+    found = recompression._candidates(found)
+    found["text"] = found["doc_id"].map(docs)
+    repeats = recompression._unpacked(recompression._verified(recompression._digested(found, 13), 13, 1))
     assert [(r.doc_id, list(r.starts), list(r.ends)) for r in repeats.itertuples()] == [(3, [0], [13])]
 
 
