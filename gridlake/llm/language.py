@@ -28,7 +28,7 @@ LEAST_SCRIPT_SHARE = 0.01
 #: What a switch costs, in units of log probability.
 SWITCH = 12.0
 #: Characters labelled, and counted in training, at a time: they bound a worker's memory.
-PORTION, TRAINING_PORTION = 4_000_000, 500_000
+PORTION, TRAINING_PORTION = 1_000_000, 500_000
 
 
 @dataclass
@@ -166,6 +166,12 @@ def _label(texts: list[str], model: LanguageModel) -> pd.DataFrame:
     return out
 
 
+def _portions(texts: pd.Series) -> list[np.ndarray]:
+    """Places of consecutive texts that are labelled together."""
+    portion = np.cumsum(texts.str.len().to_numpy()) // PORTION
+    return np.split(np.arange(len(texts)), np.flatnonzero(np.diff(portion)) + 1)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's language: doc_id, lang_pred, score, spans.
 
@@ -176,10 +182,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            portion = np.cumsum(batch["text"].str.len()) // PORTION
-            for _, rows in batch.groupby(portion.to_numpy()):
-                out = _label(rows["text"].tolist(), model)
-                out.insert(0, "doc_id", rows["doc_id"].array)
+            for rows in _portions(batch["text"]):
+                out = _label(batch["text"].iloc[rows].tolist(), model)
+                out.insert(0, "doc_id", batch["doc_id"].iloc[rows].array)
                 yield out
 
     return docs.selectExpr("doc_id", "coalesce(text, '') AS text").mapInPandas(
@@ -193,6 +198,14 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without documents that have no letters or no language that holds ``least_score`` of them."""
-    rejected = identify(docs, model).filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+    """``docs`` without documents that have no letters or no language that holds ``least_score`` of them.
+
+    The label is made beside the row, so no document moves to another task. Null text has no letters.
+    """
+    @F.pandas_udf("boolean")
+    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = [_label(texts.iloc[rows].tolist(), model) for rows in _portions(texts)]
+            yield pd.concat([(f["lang_pred"] != UNKNOWN) & (f["score"] >= least_score) for f in found], ignore_index=True)
+
+    return docs.filter(identified(F.coalesce("text", F.lit(""))))

@@ -115,7 +115,7 @@ def proved(nodes: DataFrame, above: DataFrame, *more: str) -> DataFrame:
     held = subtrees(nodes, *more).join(above.withColumnRenamed("position", "above"), ["tree", "above"])
     each = held.select("tree", "size", "digests", "parents", "path", *passed, F.posexplode("nodes").alias("at", "node"))
     at, run = F.col("at"), F.expr(f"at div {RUN}")
-    siblings = lambda digests, first, place, end: F.struct(
+    siblings = lambda digests, first, place, end: F.struct(
         joined(digests, first, place - first).alias("before"), joined(digests, place + 1, end - place - 1).alias("after")
     )
     own = siblings(F.col("digests"), run * RUN, at, (run + 1) * RUN)
