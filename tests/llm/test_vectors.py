@@ -63,3 +63,27 @@ def test_recall_and_ties(spark, monkeypatch, blocks):
     assert projection_search.nearest(none, none).count() == 0
     few = table.filter("vec_id < 8")
     assert projection_search.nearest(few.filter("vec_id = 0"), few).count() == 3
+
+
+def test_queries_go_to_cells_within_reach_only(spark, monkeypatch):
+    """In separate groups of vectors no query leaves its own group's cells, however many groups there are."""
+    routed, stored = [], projection_search.stored
+    monkeypatch.setattr(projection_search, "DATA_BLOCK", 100)
+    monkeypatch.setattr(projection_search, "stored", lambda df, name: routed.append((name, stored(df, name))) or routed[-1][1])
+    rng, opened = np.random.default_rng(3), []
+    for groups in (8, 32):
+        rows = np.repeat(rng.normal(size=(groups, 24)), 100, axis=0) + rng.normal(size=(groups * 100, 24)) * 0.002
+        rows *= 3 / np.linalg.norm(rows, axis=1, keepdims=True)
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+        found = projection_search.nearest(table.filter("vec_id % 20 = 0"), table).toPandas()
+        assert len(found) == groups * 100 and (found["query_id"] // 100 == found["vec_id"] // 100).all()
+        cells = dict(routed)["second-queries"].selectExpr("avg(size(cells))").first()[0]
+        opened.append(cells)
+    assert max(opened) < 3
+
+
+def test_copies_of_one_vector_tie_by_id(spark):
+    table = spark.range(3000).selectExpr("id AS vec_id", "array(1D, IF(id % 3 = 0, 2D, 0D)) AS embedding")
+    found = projection_search.nearest(table.filter("vec_id % 20 = 0"), table, k=5).toPandas()
+    best = {q: sorted(g.sort_values("rank")["vec_id"]) for q, g in found[found["query_id"] % 3 == 0].groupby("query_id")}
+    assert best == {q: [k for k in range(0, 30, 3) if k != q][:5] for q in range(0, 3000, 60)}
