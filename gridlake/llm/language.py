@@ -28,7 +28,7 @@ LEAST_SCRIPT_SHARE = 0.01
 #: What a switch costs, in units of log probability.
 SWITCH = 12.0
 #: Characters labelled, and counted in training, at a time: they bound a worker's memory.
-PORTION, TRAINING_PORTION = 1_000_000, 500_000
+PORTION, TRAINING_PORTION = 500_000, 500_000
 
 
 @dataclass
@@ -202,10 +202,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
     The label is made beside the row, so no document moves to another task. Null text has no letters.
     """
+    def clear(texts: list[str]) -> pd.Series:
+        found = _label(texts, model)
+        return (found["lang_pred"] != UNKNOWN) & (found["score"] >= least_score)
+
     @F.pandas_udf("boolean")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = [_label(texts.iloc[rows].tolist(), model) for rows in _portions(texts)]
-            yield pd.concat([(f["lang_pred"] != UNKNOWN) & (f["score"] >= least_score) for f in found], ignore_index=True)
+            yield pd.concat([clear(texts.iloc[rows].tolist()) for rows in _portions(texts)], ignore_index=True)
 
     return docs.filter(identified(F.coalesce("text", F.lit(""))))
