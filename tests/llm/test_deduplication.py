@@ -96,7 +96,9 @@ def test_repeated_lines_stay_at_their_first_place(spark):
     assert line_dedup.line_report(none(spark)).count() == 0
 
 
-def test_whole_copies_of_lines_go(spark):
+@pytest.mark.parametrize("hot_keys", [1000, 1])
+def test_whole_copies_of_lines_go(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(line_dedup, "HOT_KEYS", hot_keys)
     # Invented lines of 20, 49, 18 and 2 words, then short random ones with blank lines between.
     rng = random.Random(4)
     copied = "\n".join(words(rng, n) for n in (20, 49, 18, 2))
@@ -120,6 +122,27 @@ def test_whole_copies_of_lines_go(spark):
     assert not {1, 2, 3} & set(by_id(line_dedup.drop_repeated_lines(docs), "text"))
 
 
+def test_matches_of_lines_grow_both_ways():
+    # Invented lines of ten words; the second text has eight of the first one's twelve.
+    rng = random.Random(9)
+    lines = [words(rng, 10) for _ in range(16)]
+    one, other = lines[:12], lines[12:14] + lines[2:10] + lines[14:]
+    places = [{h: at for h, *at in line_dedup.selected_lines("\n".join(x), 50)} for x in (one, other)]
+    reached = set()
+    for h in places[0].keys() & places[1].keys():
+        (_, at_one, around_one), (first, at, around) = places[0][h], places[1][h]
+        (_, a, b), *open_stretches = line_dedup.grown(around, at, (around_one, at_one), 50)
+        reached.update(range(first + a, first + b))
+        assert all(a_ < a or b_ > b for _, a_, b_ in open_stretches)
+    assert reached == set(range(2, 10))
+
+
+def test_many_blank_lines_cost_no_more(spark):
+    text = "\n" * 200_000 + words(random.Random(2), 60) + "\n" * 200_000
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert by_id(line_dedup.line_report(docs), "n_removed") == {1: 0, 2: 400_001}
+
+
 def fingerprint(text):
     ws = [bytes(w) for w in (text or "").encode().lower().split()]
     shingles = [b" ".join(ws[i : i + 3]) for i in range(max(1, len(ws) - 2))] if ws else []
