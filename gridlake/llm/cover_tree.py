@@ -4,6 +4,10 @@ A cover tree's levels are nested sets of centres with halving radii: every vecto
 a level's radius of one of its centres. Two subtrees are set aside as soon as their centres lie
 further apart than both subtrees reach and the link distance together. Nothing else is, so the
 links are exact.
+
+A label too large for one tree is split by centres that all tasks share. Every vector belongs to its
+nearest centre, and is also taken to those whose vectors it could link with. So trees of far
+centres never meet.
 """
 
 from __future__ import annotations
@@ -21,8 +25,11 @@ from gridlake.llm.components import components, spanning_links
 from gridlake.llm.storage import stored
 from gridlake.llm.vectors import matrix, usable
 
-#: Vectors of one tree; a label with more is dealt to several, and all pairs of trees are traversed.
+#: Vectors of one tree; a label with more is dealt to several.
 BLOCK = 4096
+#: Most shared centres, and vectors that they are chosen from. A centre with more than BLOCK vectors gets several trees.
+MOST_CENTRES, SAMPLE = 4096, 16_384
+MOST_PARTS = 1 << 32
 RADII = (1.0, 0.5, 0.25, 0.125)
 PAIRS = 200_000
 SLACK = 1e-9
@@ -157,6 +164,79 @@ def _links(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "links": links[linked]})
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares finite
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def chosen_centres(points: np.ndarray, most: int) -> np.ndarray:
+    """Up to so many of the unit vectors, each the furthest from those before it, so that any first few cover all evenly."""
+    chosen, off = [0], distances(points, points[:1])[:, 0]
+    while len(chosen) < most and off.max() > 1e-6:
+        chosen.append(int(off.argmax()))
+        off = np.minimum(off, distances(points, points[chosen[-1:]])[:, 0])
+    return points[chosen]
+
+
+def within_reach(points: np.ndarray, centres: np.ndarray, least_cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each unit vector's nearest centre, and all centres whose vectors it may link with.
+
+    Vectors nearer to centre c than to centre o lie beyond the plane between both. A vector links across
+    it only if its angle to that plane is no wider than the angle of links.
+    """
+    own, reached = [], []
+    widest = math.sqrt(1 - min(max(least_cosine, 0.0), 1.0) ** 2)
+    for start in range(0, len(points), 1024):
+        along = points[start : start + 1024] @ centres.T
+        nearest = along.argmax(axis=1)
+        off = along[np.arange(len(along)), nearest][:, None] - along
+        open_to = off <= widest * distances(centres[nearest], centres) + SLACK
+        own.append(nearest)
+        reached += [np.flatnonzero(row) for row in open_to]
+    return np.concatenate(own), reached
+
+
+def _dealt(distinct: DataFrame, least_cosine: float) -> DataFrame:
+    """``distinct`` with each vector's ``block`` and the blocks that may hold its links, its own included (``others``)."""
+    label = ["label", "width"]
+    large = distinct.groupBy(*label).agg(F.count("*").alias("size")).filter(F.col("size") > BLOCK)
+    most, total = large.agg(F.max("size"), F.sum("size")).first()
+    small = distinct.join(large, label, "left_anti").withColumn("block", F.lit(0).cast("long")).withColumn("others", F.array("block"))
+    if most is None:
+        return small
+    rows = distinct.join(large.drop("size"), label)
+    drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= 1_000_000 * SAMPLE / total).select("width", "embedding")
+    centres = {
+        width: chosen_centres(unit(matrix(some["embedding"])), min(MOST_CENTRES, -(-most // BLOCK)))
+        for width, some in drawn.limit(2 * SAMPLE).toPandas().groupby("width")
+    }
+
+    def place(embedding: pd.Series) -> pd.DataFrame:
+        own, reached = np.zeros(len(embedding), dtype=int), np.full(len(embedding), None)
+        reached[:] = [[0]] * len(embedding)
+        widths = embedding.map(len).to_numpy()
+        for width in set(widths) & set(centres):
+            some = np.flatnonzero(widths == width)
+            own[some], near = within_reach(unit(matrix(embedding.iloc[some])), centres[width], least_cosine)
+            for k, found in zip(some, near):
+                reached[k] = found
+        return pd.DataFrame({"own": own, "reached": reached})
+
+    placed = stored(rows.withColumn("at", F.pandas_udf(place, "own int, reached array<int>")("embedding")), "placed-vectors")
+    parts = (
+        placed.groupBy(*label, "at.own").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        .groupBy(*label).agg(F.map_from_entries(F.collect_list(F.struct("own", "parts"))).alias("parts"))
+    )
+    dealt = (
+        placed.join(parts, label)
+        .withColumn("block", F.expr(f"at.own * {MOST_PARTS}L + pmod(xxhash64(vec_id), parts[at.own])"))
+        .withColumn("others", F.expr(
+            f"flatten(transform(filter(at.reached, c -> map_contains_key(parts, c)), c -> sequence(c * {MOST_PARTS}L, c * {MOST_PARTS}L + parts[c] - 1)))"
+        ))
+    )
+    return small.unionByName(dealt.select(small.columns))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     """Links and groups among vectors of equal label: vec_id, n_links, component_id, kept.
 
@@ -164,16 +244,15 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
     vectors of one label and length link if their cosine is at least ``least_cosine``.
     component_id is the smallest vec_id reachable by links, and kept marks that vector. Null
     labels and vectors that are null, zero or not finite throughout link with nothing. Equal
-    vectors are compared once and count each.
+    vectors are compared once and count each. How many blocks a vector is copied to depends on the vectors:
+    few if they form groups, most if they fill many dimensions evenly.
     """
     rows = usable(vectors.select("vec_id", "embedding", "label")).filter("label IS NOT NULL")
     distinct = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     distinct = distinct.withColumn("width", F.size("embedding"))
-    blocks = distinct.groupBy("label", "width").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tiles = (
-        distinct.join(blocks, ["label", "width"])
-        .withColumn("block", F.expr("int(pmod(xxhash64(vec_id), blocks))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        _dealt(distinct, least_cosine)
+        .withColumn("other", F.explode("others"))
         .selectExpr("label", "width", "least(block, other) AS first", "greatest(block, other) AS second", "block", "vec_id", "embedding", "copies")
     )
     found = stored(

@@ -41,6 +41,20 @@ def test_all_pairs_above_the_cosine_link(spark, monkeypatch, block):
     assert cover_tree.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_vectors_go_only_to_centres_they_could_link_with(spark, monkeypatch):
+    """In separate groups of vectors the copies of each do not grow with the number of groups."""
+    monkeypatch.setattr(cover_tree, "BLOCK", 100)
+    rng, copies = np.random.default_rng(3), []
+    for groups in (8, 32):
+        rows = np.repeat(rng.normal(size=(groups, 24)), 90, axis=0) + rng.normal(size=(groups * 90, 24)) * 0.01
+        table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+        found = cover_tree.near_duplicate_vectors(table).toPandas()
+        assert (found["component_id"] == found["vec_id"] // 90 * 90).all() and (found["n_links"] == 89).all()
+        dealt = cover_tree._dealt(table.selectExpr("*", "1L AS copies", "size(embedding) AS width"), 0.93)
+        copies.append(dealt.selectExpr("avg(size(others))").first()[0])
+    assert max(copies) < 3
+
+
 @pytest.mark.parametrize("blocks", [(4096, 16_384), (10, 300)])
 def test_recall_and_ties(spark, monkeypatch, blocks):
     monkeypatch.setattr(projection_search, "QUERY_BLOCK", blocks[0])
