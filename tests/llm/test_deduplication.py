@@ -171,6 +171,11 @@ def test_simhash_groups(spark):
     assert simhash.near_duplicates(none(spark)).count() == 0
 
 
+def test_fingerprints_are_not_broadcast_however_small_their_files(spark):
+    links = simhash.fingerprint_links(spark.range(9).selectExpr("id AS bits"), 3)
+    assert "Broadcast" not in links._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_fingerprints_within_three_bits_are_joined(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
