@@ -176,6 +176,12 @@ def test_fingerprints_are_not_broadcast_however_small_their_files(spark):
     assert "Broadcast" not in links._jdf.queryExecution().toString()
 
 
+def test_documents_to_drop_are_not_broadcast(spark, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents"))
+    kept = simhash.keep_one_per_group(spark.read.parquet(str(tmp_path / "documents")))
+    assert "Broadcast" not in kept._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_fingerprints_within_three_bits_are_joined(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
