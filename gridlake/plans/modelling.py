@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import dates as D
+from gridlake.session import new_workspace
+from gridlake.sources.storage import materialize_table
 
 PERIODS = list(range(1, 49))
 
@@ -41,9 +43,11 @@ def cluster_daily_profiles(filled: DataFrame, k: int = 4, seed: int = 7) -> Data
 
     Output: zone_id, settlement_date, cluster, distance (Euclidean, to the
     cluster's centre, in units of the day's mean demand). There are no
-    more clusters than different shapes.
+    more clusters than different shapes. The shapes are derived once and stored,
+    since clustering reads them many times.
     """
-    shapes = daily_shapes(filled)
+    spark = filled.sparkSession
+    shapes = materialize_table(spark, daily_shapes(filled), new_workspace(spark, "daily_shapes"))
     different = shapes.drop("zone_id", "settlement_date").distinct().limit(k).count()
     if different < 2:
         return shapes.select("zone_id", "settlement_date", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
