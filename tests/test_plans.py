@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from gridlake.functions import parsing
 from gridlake.jobs import reports
 from gridlake.plans import refresh
 from gridlake.plans.warehouse import Inputs
@@ -58,3 +59,12 @@ def test_hot_key_with_a_third_of_the_rows(spark):
     rows = {(r.zone_id, r.settlement_period): r.nd for r in out.collect()}
     assert len(rows) == 1 + len({(z, p) for z in range(2, 22) for p in range(1, 49)} & {(r[1], int(r[3])) for r in rest})
     assert rows[(1, 7)] == max(float(i) for i in range(3000) if i % 50 == 49)
+
+
+def test_instants_run_their_pattern_once(spark):
+    read = spark.range(1).select(parsing.any_instant(F.col("id").cast("string")).alias("instant"))
+    assert plan(read).count("regexp_replace") == 1
+
+
+def test_clusters_do_not_derive_the_shapes_again(spark, sf0001):
+    assert "Window" not in plan(reports.kmeans_daily_profiles(spark, sf0001))
