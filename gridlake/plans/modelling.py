@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import dates as D
@@ -68,12 +68,15 @@ def cluster_daily_profiles(filled: DataFrame, k: int = 4, seed: int = 7) -> Data
 
 
 def forecast_features(history: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per zone, day and period: demand and its lags (same period 1 and 7 days before), scaled by zone size."""
+    """Per zone, day and period: demand and its lags (same period 1 and 7 days before), scaled by zone size.
+
+    The lags come from one window for each zone and period, which holds a row a day.
+    """
     size = zones.select("zone_id", F.col("typical_demand_mw").alias("size")).where(F.col("size") > 0)
-    lag1 = history.select("zone_id", F.date_add("settlement_date", 1).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag1"))
-    lag7 = history.select("zone_id", F.date_add("settlement_date", 7).alias("settlement_date"), "settlement_period", F.col("nd").alias("lag7"))
+    days = Window.partitionBy("zone_id", "settlement_period").orderBy(F.unix_date("settlement_date"))
+    lags = {f"lag{n}": F.max("nd").over(days.rangeBetween(-n, -n)) for n in (1, 7)}
     key = ["zone_id", "settlement_date", "settlement_period"]
-    return history.join(lag1, key).join(lag7, key, "left").join(size, "zone_id").select(
+    return history.withColumns(lags).where("lag1 IS NOT NULL").join(size, "zone_id").select(
         *key, (F.col("nd") / F.col("size")).alias("y"),
         (F.col("lag1") / F.col("size")).alias("lag1"), (F.coalesce("lag7", "lag1") / F.col("size")).alias("lag7"),
         D.is_weekend(F.col("settlement_date")).cast("double").alias("weekend"),
@@ -93,7 +96,8 @@ def next_day_forecast(history: DataFrame, zones: DataFrame) -> DataFrame:
     """
     history = history.where(F.col("nd").isNotNull()).select("zone_id", "settlement_date", "settlement_period", "nd")
     assembler = VectorAssembler(inputCols=["lag1", "lag7", "weekend"], outputCol="features")
-    train = assembler.transform(forecast_features(history, zones))
+    features = materialize_table(history.sparkSession, forecast_features(history, zones), new_workspace(history.sparkSession, "forecast_features"))
+    train = assembler.transform(features)  # stored, since fitting reads them several times
     model = None if train.isEmpty() else LinearRegression(featuresCol="features", labelCol="y", regParam=1e-6).fit(train)
     size = zones.select("zone_id", F.col("typical_demand_mw").alias("size")).where(F.col("size") > 0)
     latest = history.groupBy("zone_id", "settlement_period").agg(

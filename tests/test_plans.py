@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import parsing
 from gridlake.jobs import reports
-from gridlake.plans import refresh
+from gridlake.plans import modelling, refresh
 from gridlake.plans.warehouse import Inputs
 from gridlake.schemas import DEMAND_RAW
 from gridlake.sources import storage
@@ -68,3 +68,9 @@ def test_instants_run_their_pattern_once(spark):
 
 def test_clusters_do_not_derive_the_shapes_again(spark, sf0001):
     assert "Window" not in plan(reports.kmeans_daily_profiles(spark, sf0001))
+
+
+def test_lags_of_demand_need_no_joins(spark):
+    history = spark.range(9).selectExpr("id AS zone_id", "DATE'2024-01-01' AS settlement_date", "1 AS settlement_period", "1D AS nd")
+    zones = spark.range(9).selectExpr("id AS zone_id", "1D AS typical_demand_mw")
+    assert modelling.forecast_features(history, zones)._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
