@@ -102,3 +102,17 @@ def test_lone_empty_text_and_line_ends_are_no_numbers(spark):
     got = [r[0] for r in rows.select(P.all_numbers([F.col("a"), F.col("b")])).collect()]
     assert got == [False, True, False, True, False]
     assert spark.sql("SELECT '12\n' AS t").select(P.integer(F.col("t"))).first()[0] is None
+
+
+def test_all_numbers_takes_no_text_that_only_a_cast_would_read(spark):
+    texts = ["-5", "--5", "-", "5-", "+5", "\x1f5", " 5", "5\t", "99999999999999999999", "-.5", "1,2"]
+    df = spark.createDataFrame([(t, "7", None) for t in texts], "a string, b string, c string")
+    got = [r[0] for r in df.select(P.all_numbers([F.col("a"), F.col("b"), F.col("c")])).collect()]
+    assert got == [True, False, False, False, True, False, False, False, True, True, False]
+
+
+def test_number_checks_of_many_fields_stay_out_of_fused_methods(spark):
+    df = spark.createDataFrame([("1", "2")], "a string, b string").repartition(1)
+    typed = df.select(P.all_numbers([F.col("a"), F.col("b")]), P.number_as_bigint(F.col("a")))
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "forall" in plan and not any("*(" in line and "forall" in line for line in plan.splitlines())
