@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from gridlake.functions import parsing
 from gridlake.jobs import reports
 from gridlake.plans import modelling, refresh
-from gridlake.plans.warehouse import Inputs
+from gridlake.plans.warehouse import Inputs, Warehouse, read_silver_demand
 from gridlake.schemas import DEMAND_RAW
 from gridlake.sources import storage
+from rows import demand_frame, demand_row
 
 
 def plan(df) -> str:
@@ -39,6 +40,20 @@ def test_incremental_refresh_reads_only_listed_landings(spark, tmp_path):
     assert sorted(r.zone_id for r in read.collect()) == [1, 3]
 
 
+def test_weekly_batch_reads_only_its_landings(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    days = ["2024-01-01", "2024-01-07", "2024-01-08"]
+    refresh.import_raw(spark, wh, demand_frame(spark, [demand_row(landing=d, date=d) for d in days]))
+    first, second = refresh.pending_weeks(spark, wh)
+    for monday, landed in ((first, days[:2]), (second, days[2:])):
+        files = refresh.landed_in_week(spark, wh, monday).inputFiles()
+        assert sorted({f.split("/")[-2].split("=")[1] for f in files}) == landed
+    assert refresh.build_silver_demand_in_batches(spark, wh, max_batches=1) == 1
+    assert refresh.pending_weeks(spark, wh) == [second]
+    assert refresh.build_silver_demand_in_batches(spark, wh) == 1
+    assert sorted(str(r.settlement_date) for r in read_silver_demand(spark, wh).collect()) == days
+
+
 def test_dedup_reduces_each_key_before_the_shuffle(spark, sf0001):
     from gridlake.plans import silver
 
