@@ -20,11 +20,11 @@ from gridlake.plans.warehouse import (
     build_agg_daily_carbon,
     build_dim_date,
     build_fct,
+    quarantine_and_type,
     quarantine_schema,
     read_silver_carbon,
     read_silver_demand,
     store_rejects,
-    write_quarantine,
 )
 from gridlake.schemas import CALENDAR_START, DEMAND_KEY, DEMAND_RAW
 from gridlake.sources import storage
@@ -38,8 +38,7 @@ def _unchanged(counts: dict[str, int]) -> list[str]:
 
 def merge_demand_rows(spark: SparkSession, wh: Warehouse, bronze: DataFrame, load: str) -> dict[str, int]:
     """Quarantine rejects and merge the rest so that each key keeps its best row; changed keys by month."""
-    write_quarantine(bronze, wh, load)
-    source = silver.silver_demand(bronze)
+    source = quarantine_and_type(bronze, wh, load)
     return storage.merge_changes(spark, wh.silver_demand, source, silver.DEMAND_ORDER, silver.SILVER_DEMAND_COLUMNS)
 
 

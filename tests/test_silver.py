@@ -95,3 +95,17 @@ def test_quarantine_follows_corrected_landings(spark, tmp_path):
     for load in ("batch 0", "batch 1", "batch 1"):  # a replayed micro-batch adds its rejects once, equal rows of others stay
         write_quarantine(demand_frame(spark, [bad, bad]), wh, load)
     assert sorted(r.zone_id for r in read_quarantine(spark, wh).collect()) == [1, 1, 1, 1, 2]
+
+
+def test_a_merge_tests_measure_texts_once_unless_one_is_bad(spark, tmp_path, monkeypatch):
+    from gridlake.plans.warehouse import Warehouse, merge_silver_demand, read_silver_demand
+
+    tested, all_numbers = [], silver.P.all_numbers
+    monkeypatch.setattr(silver.P, "all_numbers", lambda texts: tested.append(len(texts)) or all_numbers(texts))
+    wh = Warehouse(str(tmp_path / "wh"))
+    merge_silver_demand(spark, wh, demand_frame(spark, [demand_row(nd="12.5"), demand_row(period="2", nd=None), demand_row(period="0")]))
+    assert len(tested) == 1
+    assert sorted((r.settlement_period, r.nd) for r in read_silver_demand(spark, wh).collect()) == [(1, 12.5), (2, None)]
+    with pytest.raises(Exception, match="not a number"):
+        merge_silver_demand(spark, wh, demand_frame(spark, [demand_row(nd="12.5x")]))
+    assert len(read_silver_demand(spark, wh).collect()) == 2
